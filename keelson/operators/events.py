@@ -153,6 +153,18 @@ def resolution_status(src_id: Column, picking_id: Column) -> Column:
             .otherwise(F.lit(OK)))
 
 
+def resolve_notify(validated: DataFrame, by_name: DataFrame) -> DataFrame:
+    """Outcome of validated completion requests: ``(seq, order_name, status, picking_id, src_id)``.
+
+    Valid requests are resolved by order name; the first failing rule gives
+    the status (invalid_json, missing_fields, not_found, no_picking, ok).
+    """
+    resolved = resolve_names(validated, "order_name", by_name)
+    status = F.when(F.col("status") != OK, F.col("status")).otherwise(
+        resolution_status(F.col("src_id"), F.col("picking_id")))
+    return resolved.select("seq", "order_name", status.alias("status"), "picking_id", "src_id")
+
+
 def union_completion_feeds(logs: DataFrame, feeds: dict[str, str] | None = None) -> DataFrame:
     """Inserted rows of the enabled log feeds, tagged with their trigger name.
 

@@ -42,6 +42,9 @@ def deliver_notifications(outbox: DataFrame, sender: Callable[[str], object]) ->
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield batch.assign(delivery=status, error=errors)
 
+    from keelson.session import ship_package
+
+    ship_package(outbox.sparkSession)
     rows = outbox.select("seq", "picking_id", "payload")
     return rows.mapInPandas(send, DELIVERY_SCHEMA)
 
