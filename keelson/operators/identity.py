@@ -47,3 +47,27 @@ def assign_identity(
         id_col, (start + F.col("_offset") + F.row_number().over(within)).cast("long")
     )
     return numbered.drop("_bucket", "_offset")
+
+
+def ordered_positions(df: DataFrame, order: list[str], id_col: str = "position") -> DataFrame:
+    """Dense positions from 1 in ``order`` (the order must be unique), in parallel.
+
+    Rows are range-partitioned on the full order, so even a key holding a
+    third of all rows spreads over many partitions, and the partitioned rows
+    are checkpointed so partition ids stay fixed. Each partition's offset is
+    a running sum over the per-partition counts (one row per partition, a
+    proven bound); the position is that offset plus the row number within
+    its partition.
+    """
+    from keelson.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    tagged = ranged.checkpoint()
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+        id_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+    return numbered.drop("_part", "_offset")

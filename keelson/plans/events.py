@@ -222,3 +222,33 @@ def deliver_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     job = run_completion_stream(spark, base_dir)
     return job.deliveries.read()
+
+
+# -- record streams ------------------------------------------------------------------------
+
+def stream_order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """sale_order built by merging order records micro-batch by micro-batch."""
+    from keelson.sinks.versioned import VersionedTable
+    from keelson.streaming.jobs import OrderUpsertJob
+
+    configure(spark)
+    root = new_work_dir(spark, "order-stream")
+    table = VersionedTable(spark, f"{root}/sale_order")
+    job = OrderUpsertJob(spark, table)
+    job.start(Landing(spark, base_dir).path("order_records"), f"{root}/_checkpoint") \
+        .awaitTermination()
+    return table.read()
+
+
+def stream_stock_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """inventory_stock built by merging quant records micro-batch by micro-batch."""
+    from keelson.sinks.versioned import VersionedTable
+    from keelson.streaming.jobs import StockUpsertJob
+
+    configure(spark)
+    land = Landing(spark, base_dir)
+    root = new_work_dir(spark, "stock-stream")
+    table = VersionedTable(spark, f"{root}/inventory_stock")
+    job = StockUpsertJob(spark, table, land.records("location_records", dedupe=False))
+    job.start(land.path("quant_records"), f"{root}/_checkpoint").awaitTermination()
+    return table.read()
