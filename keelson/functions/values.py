@@ -53,72 +53,101 @@ def field(v: Column | str, name: str) -> Column:
     return F.try_variant_get(col_of(v), f"$.{name}", "variant")
 
 
+def with_fields(df, names: list[str], v: str = "v"):
+    """Project each named field once, as a variant ``_x_<name>`` and its JSON ``_j_<name>``.
+
+    The readers above test one value several ways (falsy, numeric, text);
+    computing the field and its text in their own projection means each is
+    evaluated once per row instead of once per test.
+    """
+    staged = df.select("*", *[field(F.col(v), n).alias(f"_x_{n}") for n in names])
+    return staged.select("*", *[json_text(F.col(f"_x_{n}")).alias(f"_j_{n}") for n in names])
+
+
+def fields_of(name: str) -> tuple[Column, Column]:
+    """The ``(variant, JSON text)`` columns projected by :func:`with_fields`."""
+    return F.col(f"_x_{name}"), F.col(f"_j_{name}")
+
+
 def json_text(x: Column) -> Column:
     """Compact JSON text of a variant value (``null`` for a JSON null)."""
     return F.to_json(x)
 
 
-def is_string(x: Column) -> Column:
-    return F.coalesce(F.startswith(json_text(x), F.lit('"')), F.lit(False))
+def _text_of(x: Column, j: Column | None) -> Column:
+    return json_text(x) if j is None else j
 
 
-def is_json_number(x: Column) -> Column:
-    return F.coalesce(json_text(x).rlike(r"^-?[0-9]"), F.lit(False))
+def is_string(x: Column, j: Column | None = None) -> Column:
+    return F.coalesce(F.startswith(_text_of(x, j), F.lit('"')), F.lit(False))
 
 
-def is_falsy(x: Column) -> Column:
-    """True when the value is absent, null, false, 0, "", [] or {}."""
-    j = json_text(x)
-    numeric_zero = j.rlike(r"^-?[0-9]") & (j.try_cast("double") == F.lit(0.0))
+def _starts_numeric(j: Column) -> Column:
+    return F.substring(j, 1, 1).isin("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
+
+
+def is_json_number(x: Column, j: Column | None = None) -> Column:
+    return F.coalesce(_starts_numeric(_text_of(x, j)), F.lit(False))
+
+
+def is_falsy(x: Column, j: Column | None = None) -> Column:
+    """True when the value is absent, null, false, 0, "", [] or {}.
+
+    ``j`` may pass the value's JSON text when the caller computed it once.
+    """
+    j = _text_of(x, j)
+    numeric_zero = _starts_numeric(j) & (j.try_cast("double") == F.lit(0.0))
     return x.isNull() | j.isin(*FALSY_JSON) | F.coalesce(numeric_zero, F.lit(False))
 
 
-def as_text(x: Column) -> Column:
+def as_text(x: Column, j: Column | None = None) -> Column:
     """Text of a value, '' when falsy; a string keeps its exact content."""
-    text = F.coalesce(F.try_variant_get(x, "$", "string"), json_text(x))
-    return F.when(is_falsy(x), F.lit("")).otherwise(text)
+    j = _text_of(x, j)
+    text = F.coalesce(F.try_variant_get(x, "$", "string"), j)
+    return F.when(is_falsy(x, j), F.lit("")).otherwise(text)
 
 
-def number_value(x: Column) -> Column:
+def number_value(x: Column, j: Column | None = None) -> Column:
     """Double of a value: falsy gives 0.0, numbers and numeric text are read.
 
     Anything else truthy gives null, which callers report as an error.
     """
-    j = json_text(x)
-    readable = is_json_number(x) | j.rlike(_NUMERIC_STRING) | j.isin("true")
+    j = _text_of(x, j)
+    readable = is_json_number(x, j) | j.rlike(_NUMERIC_STRING) | (j == F.lit("true"))
     value = F.when(readable, F.try_variant_get(x, "$", "double"))
-    return F.when(is_falsy(x), F.lit(0.0)).otherwise(value)
+    return F.when(is_falsy(x, j), F.lit(0.0)).otherwise(value)
 
 
-def number_error(x: Column) -> Column:
+def number_error(x: Column, j: Column | None = None) -> Column:
     """True when a truthy value cannot be read as a number."""
-    return ~is_falsy(x) & number_value(x).isNull()
+    j = _text_of(x, j)
+    return ~is_falsy(x, j) & number_value(x, j).isNull()
 
 
-def relation_id(x: Column) -> Column:
+def relation_id(x: Column, j: Column | None = None) -> Column:
     """Id of a many2one ``[id, label]`` or ``[id]``; 0 when falsy.
 
     Null when truthy but without a numeric first element (an error).
     """
     first = F.try_variant_get(x, "$[0]", "long")
-    return F.when(is_falsy(x), F.lit(0).cast("long")).otherwise(first)
+    return F.when(is_falsy(x, j), F.lit(0).cast("long")).otherwise(first)
 
 
-def relation_label(x: Column) -> Column:
+def relation_label(x: Column, j: Column | None = None) -> Column:
     """Label of a many2one; '' when falsy or when only ``[id]`` is given."""
     second = F.try_variant_get(x, "$[1]", "variant")
     label = F.coalesce(F.try_variant_get(second, "$", "string"), json_text(second))
-    return F.when(is_falsy(x), F.lit("")).otherwise(F.coalesce(label, F.lit("")))
+    return F.when(is_falsy(x, j), F.lit("")).otherwise(F.coalesce(label, F.lit("")))
 
 
-def first_related_id(x: Column) -> Column:
+def first_related_id(x: Column, j: Column | None = None) -> Column:
     """First id of a list relation in list order (not the smallest); 0 when falsy."""
-    return relation_id(x)
+    return relation_id(x, j)
 
 
-def related_count(x: Column) -> Column:
+def related_count(x: Column, j: Column | None = None) -> Column:
     """Length of a list relation; 0 when the value is not a list."""
-    return F.coalesce(F.json_array_length(json_text(x)), F.lit(0)).cast("int")
+    return F.coalesce(F.json_array_length(_text_of(x, j)), F.lit(0)).cast("int")
 
 
 def split_display(label: Column) -> tuple[Column, Column]:
@@ -143,9 +172,9 @@ def order_date(text: Column) -> Column:
     return F.when(shaped, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
 
 
-def date_value(x: Column) -> Column:
+def date_value(x: Column, j: Column | None = None) -> Column:
     """Order date of a JSON value: only a string of the accepted shape parses."""
-    return F.when(is_string(x), order_date(F.try_variant_get(x, "$", "string")))
+    return F.when(is_string(x, j), order_date(F.try_variant_get(x, "$", "string")))
 
 
 def event_text(x: Column) -> Column:

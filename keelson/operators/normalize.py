@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions import (
+from keelson.functions.values import (
     as_text,
     date_value,
-    field,
+    fields_of,
     first_related_id,
     is_falsy,
     number_error,
@@ -22,6 +22,7 @@ from keelson.functions import (
     relation_id,
     relation_label,
     split_display,
+    with_fields,
 )
 
 ORDER_COLUMNS = [
@@ -49,99 +50,117 @@ def _passthrough(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in PASSTHROUGH if c in df.columns]
 
 
-def _relation_error(x: Column) -> Column:
-    return ~is_falsy(x) & relation_id(x).isNull()
+def _relation_error(x: Column, j: Column) -> Column:
+    return ~is_falsy(x, j) & relation_id(x, j).isNull()
 
 
 def _id_column(v: Column) -> Column:
     return F.try_variant_get(v, "$.id", "long")
 
 
+def _prepare(records: DataFrame, names: list[str], labels: dict[str, str], v: str) -> DataFrame:
+    """Fields (and relation labels to split) projected once, before the typed select."""
+    staged = with_fields(records, names, v)
+    if not labels:
+        return staged
+    return staged.select("*", *[relation_label(*fields_of(src)).alias(alias)
+                                for alias, src in labels.items()])
+
+
+def _drop_staging(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("_x_", "_j_", "_label_"))])
+
+
 def orders_checked(records: DataFrame, v: str = "v") -> DataFrame:
     """Typed ``sale.order`` rows with parse errors listed per record."""
+    amount_names = ["amount_untaxed", "amount_tax", "amount_total"]
+    names = ["name", "partner_id", "state", "date_order", "picking_ids", "write_date",
+             *amount_names]
+    staged = _prepare(records, names, {}, v)
     r = F.col(v)
-    partner = field(r, "partner_id")
-    pickings = field(r, "picking_ids")
-    date = field(r, "date_order")
-    amounts = {c: field(r, c) for c in ("amount_untaxed", "amount_tax", "amount_total")}
+    partner = fields_of("partner_id")
+    pickings = fields_of("picking_ids")
+    date = fields_of("date_order")
     errors = _error_list(
         [("src_id", _id_column(r).isNull()),
-         ("partner_id", _relation_error(partner)),
-         ("picking_id", _relation_error(pickings)),
-         ("date_order", date_value(date).isNull())]
-        + [(c, number_error(x)) for c, x in amounts.items()]
+         ("partner_id", _relation_error(*partner)),
+         ("picking_id", _relation_error(*pickings)),
+         ("date_order", date_value(*date).isNull())]
+        + [(c, number_error(*fields_of(c))) for c in amount_names]
     )
-    return records.select(
+    return staged.select(
         "seq",
         *_passthrough(records),
         _id_column(r).alias("src_id"),
-        as_text(field(r, "name")).alias("name"),
-        relation_id(partner).alias("partner_id"),
-        relation_label(partner).alias("partner_name"),
-        as_text(field(r, "state")).alias("state"),
-        date_value(date).alias("date_order"),
-        first_related_id(pickings).alias("picking_id"),
-        *[number_value(x).alias(c) for c, x in amounts.items()],
-        as_text(field(r, "write_date")).alias("src_write_date"),
+        as_text(*fields_of("name")).alias("name"),
+        relation_id(*partner).alias("partner_id"),
+        relation_label(*partner).alias("partner_name"),
+        as_text(*fields_of("state")).alias("state"),
+        date_value(*date).alias("date_order"),
+        first_related_id(*pickings).alias("picking_id"),
+        *[number_value(*fields_of(c)).alias(c) for c in amount_names],
+        as_text(*fields_of("write_date")).alias("src_write_date"),
         errors.alias("errors"),
     )
 
 
 def lines_checked(records: DataFrame, v: str = "v") -> DataFrame:
     """Typed ``sale.order.line`` rows with parse errors listed per record."""
+    numbers = {"qty": "product_uom_qty", "price_unit": "price_unit",
+               "price_subtotal": "price_subtotal"}
+    names = ["order_id", "product_id", "write_date", *numbers.values()]
+    staged = _prepare(records, names, {"_label_product": "product_id"}, v)
     r = F.col(v)
-    order = field(r, "order_id")
-    product = field(r, "product_id")
-    code, name = split_display(relation_label(product))
-    numbers = {"qty": field(r, "product_uom_qty"),
-               "price_unit": field(r, "price_unit"),
-               "price_subtotal": field(r, "price_subtotal")}
+    order = fields_of("order_id")
+    product = fields_of("product_id")
+    code, name = split_display(F.col("_label_product"))
     errors = _error_list(
         [("src_id", _id_column(r).isNull()),
-         ("order_id", _relation_error(order)),
-         ("product_id", _relation_error(product))]
-        + [(c, number_error(x)) for c, x in numbers.items()]
+         ("order_id", _relation_error(*order)),
+         ("product_id", _relation_error(*product))]
+        + [(c, number_error(*fields_of(src))) for c, src in numbers.items()]
     )
-    return records.select(
+    return staged.select(
         "seq",
         *_passthrough(records),
         _id_column(r).alias("src_id"),
-        relation_id(order).alias("order_id"),
-        relation_label(order).alias("order_name"),
-        relation_id(product).alias("product_id"),
+        relation_id(*order).alias("order_id"),
+        relation_label(*order).alias("order_name"),
+        relation_id(*product).alias("product_id"),
         name.alias("product_name"),
         code.alias("product_code"),
-        *[number_value(x).alias(c) for c, x in numbers.items()],
-        as_text(field(r, "write_date")).alias("src_write_date"),
+        *[number_value(*fields_of(src)).alias(c) for c, src in numbers.items()],
+        as_text(*fields_of("write_date")).alias("src_write_date"),
         errors.alias("errors"),
     )
 
 
 def quants_checked(records: DataFrame, v: str = "v") -> DataFrame:
     """Typed ``stock.quant`` rows with parse errors listed per record."""
+    number_names = ["quantity", "reserved_quantity"]
+    names = ["product_id", "location_id", "write_date", *number_names]
+    staged = _prepare(records, names, {"_label_product": "product_id"}, v)
     r = F.col(v)
-    product = field(r, "product_id")
-    location = field(r, "location_id")
-    code, name = split_display(relation_label(product))
-    numbers = {"quantity": field(r, "quantity"),
-               "reserved_quantity": field(r, "reserved_quantity")}
+    product = fields_of("product_id")
+    location = fields_of("location_id")
+    code, name = split_display(F.col("_label_product"))
     errors = _error_list(
         [("src_id", _id_column(r).isNull()),
-         ("product_id", _relation_error(product)),
-         ("location_id", _relation_error(location))]
-        + [(c, number_error(x)) for c, x in numbers.items()]
+         ("product_id", _relation_error(*product)),
+         ("location_id", _relation_error(*location))]
+        + [(c, number_error(*fields_of(c))) for c in number_names]
     )
-    return records.select(
+    return staged.select(
         "seq",
         *_passthrough(records),
         _id_column(r).alias("src_id"),
-        relation_id(product).alias("product_id"),
+        relation_id(*product).alias("product_id"),
         name.alias("product_name"),
         code.alias("product_code"),
-        relation_id(location).alias("location_id"),
-        relation_label(location).alias("location_name"),
-        *[number_value(x).alias(c) for c, x in numbers.items()],
-        as_text(field(r, "write_date")).alias("src_write_date"),
+        relation_id(*location).alias("location_id"),
+        relation_label(*location).alias("location_name"),
+        *[number_value(*fields_of(c)).alias(c) for c in number_names],
+        as_text(*fields_of("write_date")).alias("src_write_date"),
         errors.alias("errors"),
     )
 
