@@ -32,6 +32,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under the checkpoint folder and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def as_bytes(column: str | Column) -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
     column = F.col(column) if isinstance(column, str) else column

@@ -25,7 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import staged, tables_of
+from keelson.llm.common import remove_staged, staged, tables_of
+from keelson.session import new_work_dir
 
 TOKEN_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -44,7 +45,7 @@ def line_tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     hashed = lines.select("doc", "line", _hashes(F.col("text")).alias("w")).where(F.size("w") >= TOKEN_WORDS)
     runs = F.transform(F.sequence(F.lit(0), F.size("w") - TOKEN_WORDS),
                        lambda i: F.hash(*[F.col("w")[i + k] for k in range(TOKEN_WORDS)]))
-    return staged(hashed.select("doc", "line", F.array_distinct(runs).alias("tokens")), "line-tokens")
+    return hashed.select("doc", "line", F.array_distinct(runs).alias("tokens"))
 
 
 def rarity(tokens: DataFrame) -> Column:
@@ -84,22 +85,34 @@ def _matched(later: DataFrame, earlier: DataFrame, sets: DataFrame) -> DataFrame
     both = a.join(b, a["a_token"] == b["b_token"])
     side = [{name: both[f"{x}_{name}"] for name in names} for x in "ab"]
     pairs = both.where(_can_match(*side)).select("a_doc", "a_line", "b_doc", "b_line").distinct()
-    one = sets.select(F.col("doc").alias("a_doc"), F.col("line").alias("a_line"), F.col("tokens").alias("a_tokens"))
-    two = sets.select(F.col("doc").alias("b_doc"), F.col("line").alias("b_line"), F.col("tokens").alias("b_tokens"))
+    one, two = (sets.select(*(F.col(name).alias(f"{x}_{name}") for name in ("doc", "line", "mark", "tokens"))) for x in "ab")
+    # Equal lines need no comparison; only pairs of different lines read the token sets.
+    marked = staged(pairs.join(one.drop("a_tokens"), ["a_doc", "a_line"]).join(
+        two.drop("b_tokens"), ["b_doc", "b_line"]), "line-pairs")
+    equal = marked.where("a_mark = b_mark").select("a_doc", "a_line").distinct()
+    pairs = marked.where("a_mark <> b_mark").drop("a_mark", "b_mark").join(equal, ["a_doc", "a_line"], "left_anti")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     union = F.size("a_tokens") + F.size("b_tokens") - shared
-    return pairs.join(one, ["a_doc", "a_line"]).join(two, ["b_doc", "b_line"]).where(
-        shared >= union * MIN_SIMILARITY - 1e-9).select(F.col("a_doc").alias("doc"), F.col("a_line").alias("line")).distinct()
+    similar = pairs.join(one, ["a_doc", "a_line"]).join(two, ["b_doc", "b_line"]).where(
+        shared >= union * MIN_SIMILARITY - 1e-9).select("a_doc", "a_line")
+    return equal.union(similar).distinct().toDF("doc", "line")
 
 
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc, line)`` of every line that has a similar earlier line; lines count from 0."""
-    tokens = line_tokens(docs, id_col, text_col)
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "line-tokens")
+    found = line_tokens(docs, id_col, text_col)
+    found.write.parquet(path)
+    tokens = spark.read.schema(found.schema).parquet(path)
     rare = rare_tokens(tokens, rarity(tokens))
     repeated = rare.groupBy("token").count().where("count > 1").select(F.col("token").alias("again"))
     shared = staged(rare.join(repeated, rare["token"] == repeated["again"]).drop("again"), "shared-tokens")
     lines = shared.select("doc", "line").distinct()
-    sets = staged(tokens.join(lines, ["doc", "line"]).dropDuplicates(["doc", "line"]), "line-sets")
+    sets = staged(tokens.join(lines, ["doc", "line"]).dropDuplicates(["doc", "line"]).withColumn(
+        "mark", F.xxhash64(F.sort_array("tokens"))), "line-sets")
+    # The largest table of the job; from here on only lines that may match are read.
+    remove_staged(spark, path)
     first = shared.groupBy("token").agg(F.min(F.struct("doc", "line", "place", "size")).alias("first")).select(
         "token", "first.*")
     settled = staged(_matched(shared, first, sets), "settled-lines")
@@ -110,9 +123,9 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with similar later lines taken out of the text; all rows and columns stay."""
     found = duplicate_lines(docs, id_col, text_col).groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    kept = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    kept = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, i: ~F.array_contains(found["lines"], i)), "\n")
     return docs.join(found, docs[id_col] == found["doc"], "left").select(*[
-        (F.when(F.col("lines").isNull(), docs[name]).otherwise(kept) if name == text_col else docs[name]).alias(name)
+        (F.when(found["lines"].isNull(), docs[name]).otherwise(kept) if name == text_col else docs[name]).alias(name)
         for name in docs.columns])
 
 
