@@ -47,7 +47,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     """One row for each use of a document in a mix with the target weights."""
     uses = mixing.mix(docs, mixing.corpus_levels(), mixing.TARGET_WEIGHTS).select(
         F.col("doc_id").alias("used_id"), "epoch").distinct()
-    return docs.join(uses, docs["doc_id"] == uses["used_id"]).drop("used_id")
+    docs = docs.drop("epoch")
+    return docs.join(uses, docs["doc_id"] == uses["used_id"]).select(docs["*"], uses["epoch"])
 
 
 STAGES = [

@@ -21,7 +21,7 @@ _NUMERIC_STRING = r'^"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"$'
 
 # Accepted order date shape: a calendar date, optionally a time after a
 # space or 'T', optionally a fraction of up to six digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -113,7 +113,7 @@ def number_value(x: Column, j: Column | None = None) -> Column:
     Anything else truthy gives null, which callers report as an error.
     """
     j = _text_of(x, j)
-    readable = is_json_number(x, j) | j.rlike(_NUMERIC_STRING) | (j == F.lit("true"))
+    readable = is_json_number(x, j) | j.rlike(_NUMERIC_STRING)
     value = F.when(readable, F.try_variant_get(x, "$", "double"))
     return F.when(is_falsy(x, j), F.lit(0.0)).otherwise(value)
 

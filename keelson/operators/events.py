@@ -172,6 +172,8 @@ def union_completion_feeds(logs: DataFrame, feeds: dict[str, str] | None = None)
     ``feeds`` contributes nothing.
     """
     feeds = TRIGGER_NAMES if feeds is None else feeds
+    if not feeds:
+        return logs.where(F.lit(False)).withColumn("trigger_name", F.lit(None).cast("string"))
     inserts = logs.where((F.col("op") == "insert") & F.col("feed").isin(*feeds))
     trigger = F.coalesce(*[F.when(F.col("feed") == f, F.lit(t)) for f, t in feeds.items()]) \
         if len(feeds) > 1 else F.lit(next(iter(feeds.values())))

@@ -165,6 +165,16 @@ def quants_checked(records: DataFrame, v: str = "v") -> DataFrame:
     )
 
 
+def one_per_record(checked: DataFrame) -> DataFrame:
+    """One typed row per landed record; copies share their ``seq``.
+
+    Only typed columns are shuffled, never the record text. Filters on typed
+    columns belong after this step: they can't be pushed below it, where each
+    would repeat the parsing.
+    """
+    return checked.dropDuplicates(["seq"])
+
+
 def parsed_only(checked: DataFrame) -> DataFrame:
     """Keep the records whose every field parsed."""
     return checked.where(F.size("errors") == 0).drop("errors")
@@ -172,17 +182,17 @@ def parsed_only(checked: DataFrame) -> DataFrame:
 
 def normalize_orders(records: DataFrame) -> DataFrame:
     """Raw order records to typed rows; unparsable records are left out."""
-    return parsed_only(orders_checked(records))
+    return parsed_only(one_per_record(orders_checked(records)))
 
 
 def normalize_order_lines(records: DataFrame) -> DataFrame:
     """Raw line records to typed rows; unparsable records are left out."""
-    return parsed_only(lines_checked(records))
+    return parsed_only(one_per_record(lines_checked(records)))
 
 
 def normalize_stock_quants(records: DataFrame) -> DataFrame:
     """Raw quant records to typed rows; unparsable records are left out."""
-    return parsed_only(quants_checked(records))
+    return parsed_only(one_per_record(quants_checked(records)))
 
 
 def fail_on_errors(checked: DataFrame, what: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.operators import events as ev
 from keelson.operators.identity import assign_identity
 from keelson.operators.merge import upsert
-from keelson.operators.pickings import latest_pickings, mark_pickings_done as mark_done
+from keelson.operators.pickings import DONE_NOTE, latest_pickings, mark_pickings_done as mark_done
 from keelson.plans.sync import ORDERS, REPORT_RUN_TIME, accepted, checked_rows, run_sync_orders
 from keelson.schemas import ORDER_DATA
 from keelson.session import configure, new_work_dir
@@ -132,7 +132,9 @@ def order_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
     land = Landing(spark, base_dir)
     orders = current_sale_orders(land)
     outcomes = notify_outcomes(land, orders).where(F.col("status") == ev.OK)
-    done_ids = outcomes.select("picking_id").distinct().withColumn("_done", F.lit(True))
+    pickings = latest_pickings(land.records("picking_records", dedupe=False))
+    done_ids = mark_done(pickings, outcomes.select("picking_id")).where(F.col("note") == DONE_NOTE).select(
+        "picking_id", F.lit(True).alias("_done"))
     requests = outcomes.groupBy("src_id").agg(F.count(F.lit(1)).alias("requests"))
     joined = (orders.select("src_id", "name", "picking_id")
               .join(done_ids, "picking_id", "left")

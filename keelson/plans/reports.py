@@ -47,18 +47,18 @@ def _land(spark: SparkSession, base_dir: str) -> Landing:
 
 def normalize_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order record as a typed row (records that do not parse are left out)."""
-    return norm_orders(_land(spark, base_dir).records("order_records")).select(*ORDER_SCAN)
+    return norm_orders(_land(spark, base_dir).records("order_records", dedupe=False)).select(*ORDER_SCAN)
 
 
 def normalize_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line record as a typed row, product label split into code and name."""
-    rows = norm_lines(_land(spark, base_dir).records("order_line_records"))
+    rows = norm_lines(_land(spark, base_dir).records("order_line_records", dedupe=False))
     return rows.drop("run_id", "exported_at")
 
 
 def normalize_stock_quants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every quant record as a typed row; only the product label is split."""
-    return norm_quants(_land(spark, base_dir).records("quant_records")).select(*QUANT_SCAN)
+    return norm_quants(_land(spark, base_dir).records("quant_records", dedupe=False)).select(*QUANT_SCAN)
 
 
 # -- field reads ------------------------------------------------------------------------
@@ -137,17 +137,6 @@ def filter_internal_stock(spark: SparkSession, base_dir: str) -> DataFrame:
                        relation_id(field(F.col("v"), "location_id")).alias("location_id"))
 
 
-# Numeric fields of stock.quant, compared as numbers in a domain.
-QUANT_NUMBERS = {"quantity", "reserved_quantity"}
-
-
-def _quant_value(v, name: str):
-    if name in QUANT_NUMBERS:
-        return number_value(field(v, name))
-    x = field(v, name)
-    return F.coalesce(F.try_variant_get(x, "$", "string"), F.to_json(x))
-
-
 def filter_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quants with negative quantity outside internal locations, by a caller's domain."""
     land = _land(spark, base_dir)
@@ -155,15 +144,20 @@ def filter_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     domain = [("quantity", "<", 0), ("location_id.usage", "!=", "internal")]
     kept = apply_domain(land.records("quant_records"), domain,
                         lambda df: flt.filter_internal_stock(df, locations),
-                        _quant_value, {"location_id": locations})
+                        {"location_id": locations})
     return kept.select("seq", _id().alias("src_id"))
 
 
-def scan_records(records: DataFrame, fields: list[str], domain=None, default=None,
-                 limit: int = 0) -> DataFrame:
-    """Read a model: domain filter, field list and limit (0 means none), by id order."""
-    default = default or (lambda df: df)
-    kept = apply_domain(records, domain, default)
+def scan_records(records: DataFrame, fields: list[str], default, domain=None, limit: int = 0,
+                 related: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Read a model: domain filter, field list and limit (0 means none), by id order.
+
+    ``default`` is the model's default filter, used when ``domain`` is None;
+    ``related`` holds the records that dotted fields refer to.
+    """
+    kept = apply_domain(records, domain, default, related)
+    if limit:
+        kept = kept.orderBy(_id(), "seq").limit(limit)
     cols = []
     for name in fields:
         if name == "id":
@@ -172,21 +166,14 @@ def scan_records(records: DataFrame, fields: list[str], domain=None, default=Non
             x = field(F.col("v"), name)
             cols.append(F.when(F.startswith(F.to_json(x), F.lit('"')),
                                F.try_variant_get(x, "$", "string")).alias(name))
-    out = kept.select("seq", *cols)
-    if limit:
-        out = out.orderBy(_id_order(out), "seq").limit(limit)
-    return out
-
-
-def _id_order(df: DataFrame):
-    return F.col("id") if "id" in df.columns else F.col("seq")
+    return kept.select("seq", *cols)
 
 
 def scan_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confirmed orders ('sale') read with fields id, name and state, no limit."""
     rec = _land(spark, base_dir).records("order_records")
-    return scan_records(rec, ["id", "name", "state"], [("state", "=", "sale")],
-                        flt.filter_active_orders, 0)
+    return scan_records(rec, ["id", "name", "state"], flt.filter_active_orders,
+                        [("state", "=", "sale")])
 
 
 def limit_records(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
@@ -226,7 +213,7 @@ def build_cost_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrich_line_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every normalised line record with its product's unit cost (0.0 when unknown)."""
     land = _land(spark, base_dir)
-    lines = norm_lines(land.records("order_line_records")).select("seq", "product_id")
+    lines = norm_lines(land.records("order_line_records", dedupe=False)).select("seq", "product_id")
     cost_map = costs.build_cost_map(land.records("product_records", dedupe=False))
     return costs.enrich_line_cost(lines, cost_map).select("seq", "product_id", "cost")
 

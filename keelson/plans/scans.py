@@ -8,17 +8,21 @@ records that fail to parse, with their ``errors``, for syncs that quarantine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.operators.costs import build_cost_map, enrich_line_cost
+from keelson.operators.domain import apply_domain
 from keelson.operators.filters import (
+    cancelled_order_ids,
     filter_active_lines,
     filter_active_orders,
-    filter_internal_stock,
+    internal_location_ids,
 )
 from keelson.operators.latest import latest_per_key
 from keelson.operators.normalize import (
     fail_on_errors,
     lines_checked,
+    one_per_record,
     orders_checked,
     parsed_only,
     quants_checked,
@@ -34,30 +38,41 @@ QUANT_SCAN = ["seq", "src_id", "product_id", "product_name", "product_code", "lo
               "location_name", "quantity", "reserved_quantity", "src_write_date"]
 
 
-def order_scan_checked(land: Landing) -> DataFrame:
-    """Non-cancelled order records, normalised, with parse errors."""
-    return orders_checked(filter_active_orders(land.records("order_records")))
+def order_scan_checked(land: Landing, domain: list | None = None,
+                       related: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Non-cancelled order records (or those of a caller's domain), normalised, with parse errors."""
+    if domain is not None:
+        kept = apply_domain(land.records("order_records"), domain, filter_active_orders, related)
+        return orders_checked(kept)
+    orders = one_per_record(orders_checked(land.records("order_records", dedupe=False)))
+    return orders.where(F.col("state") != "cancel")
 
 
 def line_scan_checked(land: Landing) -> DataFrame:
     """Line records of non-cancelled orders, normalised and costed, with parse errors."""
-    lines = filter_active_lines(land.records("order_line_records"),
-                                land.records("order_records", dedupe=False))
-    costs = build_cost_map(land.records("product_records", dedupe=False))
-    return enrich_line_cost(lines_checked(lines), costs)
+    lines = one_per_record(lines_checked(land.records("order_line_records", dedupe=False)))
+    cancelled = cancelled_order_ids(land.records("order_records", dedupe=False)).withColumnRenamed("order_id", "gone")
+    active = lines.join(cancelled, lines["order_id"] == cancelled["gone"], "left_anti")
+    return enrich_line_cost(active, build_cost_map(land.records("product_records", dedupe=False)))
 
 
 def quant_scan_checked(land: Landing) -> DataFrame:
     """Quant records in internal locations, normalised, with parse errors."""
-    quants = filter_internal_stock(land.records("quant_records"),
-                                   land.records("location_records", dedupe=False))
-    return quants_checked(quants)
+    quants = one_per_record(quants_checked(land.records("quant_records", dedupe=False)))
+    internal = internal_location_ids(land.records("location_records", dedupe=False)).withColumnRenamed(
+        "location_id", "inside")
+    return quants.join(internal, quants["location_id"] == internal["inside"], "left_semi")
 
 
-def scan_sale_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order records that are not cancelled, as typed order rows (one per version)."""
+def scan_sale_orders(spark: SparkSession, base_dir: str, domain: list | None = None,
+                     limit: int = 0) -> DataFrame:
+    """Order records that are not cancelled, as typed order rows (one per version).
+
+    A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
+    """
     configure(spark)
-    return parsed_only(order_scan_checked(Landing(spark, base_dir))).select(*ORDER_SCAN)
+    rows = parsed_only(order_scan_checked(Landing(spark, base_dir), domain)).select(*ORDER_SCAN)
+    return rows.orderBy("src_id", "seq").limit(limit) if limit else rows
 
 
 def scan_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
