@@ -97,6 +97,8 @@ def score(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_c
     words = vocabulary(texts.select("data"))
     places = {word: at for at, word in enumerate(words)}
     targets = target_ids.select(F.col(target_ids.columns[0]).alias("target_id")).distinct()
+    # The target ids grow with the documents, so they are never broadcast: one plan at every size.
+    targets = targets.hint("merge")
     counts = bigram_counts(texts.join(targets, texts[id_col] == targets["target_id"], "left").select(
         "data", F.col("target_id").isNotNull()), places)
     if not counts[1].any():
