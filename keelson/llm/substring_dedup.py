@@ -14,7 +14,9 @@ about fifty times the text, so only those that can matter take part:
 3. Of the others, a block first sorts those whose anchor lies at either end, about one
    in fourteen. Which ones these are depends on the string alone, so all copies agree.
    If two neighbours are repeated, so is all the text between them.
-4. Where a neighbour isn't, a second sort takes every string in the gap.
+4. Where a neighbour isn't, the strings in the gap are open. If an earlier document
+   holds the anchor of an open string, a second sort takes the strings of that anchor.
+   The first copy of a passage is open throughout, but nothing asks for most of it.
 
 In each sort a block makes one sorted run of its distinct strings, each with the
 smallest id that holds it. Runs are front-coded, cut at common splitters and merged
@@ -47,7 +49,12 @@ BLOCK_BYTES = 3 << 20
 #: Strings that choose the splitters between merge tasks.
 SAMPLE = 20_000
 PART = "block long, kind int, part int, data binary"
-TEXTS, ANCHORS, FIRST, SECOND = range(4)
+TEXTS, ANCHORS, FIRST, ASKED, SECOND = range(5)
+#: What a block tells of an anchor: its low bits, and whether two documents of the block hold it.
+HELD = np.dtype([("low", np.uint32), ("twice", np.bool_)])
+#: Its low bits, the smallest id that holds it, and the largest id with an open string of it.
+OPEN = np.dtype([("low", np.uint32), ("least", np.int64), ("most", np.int64)])
+NO_ID = -(1 << 63)
 
 
 def pack(data: bytes) -> bytes:
@@ -95,9 +102,8 @@ def string_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(text) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
     mix = np.uint64(0x9E3779B97F4A7C15)
-    two = text[:-1].astype(np.uint64) << np.uint64(8) | text[1:]
-    four = two[:-2] << np.uint64(16) | two[2:]
-    eight = (four[:-4] << np.uint64(32) | four[4:]) * mix
+    # The eight bytes from every place on, as numbers.
+    eight = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,)) * mix
     eight ^= eight >> np.uint64(31)
     gram = (eight[:-16] * mix + eight[8:-8]) * mix + eight[16:]
     gram ^= gram >> np.uint64(33)
@@ -113,40 +119,65 @@ def _distinct(anchors: np.ndarray) -> np.ndarray:
     return np.unique(anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))])
 
 
-def exchange_anchors(blocks: DataFrame, parts: int) -> DataFrame:
-    """For each block, its anchors that occur in two documents or more."""
-    def send(found: Iterator[tuple]) -> Iterator[tuple]:
-        for block, _, _, data in found:
-            each = [_distinct(string_anchors(text)[0]) for _, text in texts_of(data)]
-            anchors, counts = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
-            # The top bits choose the part; the next 32 and a mark for anchors met twice here are sent.
-            part = ((anchors >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
-            low = (anchors & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            for at in range(parts):
-                piece = slice(cuts[at], cuts[at + 1])
-                if cuts[at] < cuts[at + 1]:
-                    yield block, ANCHORS, at, low[piece].tobytes() + np.packbits(counts[piece] > 1).tobytes()
+def by_part(block: int, kind: int, parts: int, anchors: np.ndarray, told: np.ndarray) -> Iterator[tuple]:
+    """Rows of what a block tells of its sorted distinct anchors, one for each part of the hash range."""
+    # The top bits choose the part; only the low ones are sent.
+    part = ((anchors >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
+    told["low"] = (anchors & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    for at, (a, b) in enumerate(itertools.pairwise(np.searchsorted(part, np.arange(parts + 1)))):
+        if a < b:
+            yield block, kind, at, told[a:b].tobytes()
+
 
+def exchange(told: DataFrame, parts: int, form: np.dtype, wanted, name: str) -> DataFrame:
+    """For each block, those of its anchors that are wanted by what all blocks told.
+
+    ``wanted(rows, starts)`` judges each anchor; its rows begin at its start.
+    """
     def meet(found: Iterator[tuple]) -> Iterator[tuple]:
         for part, group in itertools.groupby(found, key=operator.itemgetter(2)):
-            owners, hashes, twice = [], [], []
-            for block, _, _, data in group:
-                n = len(data) * 8 // 33
-                owners.append((block, n))
-                hashes.append(np.frombuffer(data, np.uint32, n))
-                twice.append(np.unpackbits(np.frombuffer(data, np.uint8, offset=4 * n), count=n).astype(bool))
-            values, places, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-            again = (counts > 1)[places] | np.concatenate(twice)
+            owners = [(block, kind, np.frombuffer(data, form)) for block, kind, _, data in group]
+            rows = np.concatenate([own for _, _, own in owners])
+            order = np.argsort(rows["low"], kind="stable")
+            rows = rows[order]
+            starts = np.flatnonzero(np.diff(rows["low"], prepend=~rows["low"][:1]))
+            hit = np.zeros(len(rows), bool)
+            hit[order] = np.repeat(wanted(rows, starts), np.diff(np.append(starts, len(rows))))
             at = 0
-            for (block, n), own in zip(owners, hashes, strict=True):
-                kept = own[again[at:at + n]]
-                at += n
+            for block, kind, own in owners:
+                kept = own["low"][hit[at:at + len(own)]]
+                at += len(own)
                 if len(kept):
-                    yield block, ANCHORS, part, kept.tobytes()
+                    yield block, kind, part, kept.tobytes()
 
-    return staged(map_rows(map_rows(blocks, send, PART, out_rows=256).repartition(parts, "part").sortWithinPartitions(
-        "part"), meet, PART, out_rows=256), "anchors")
+    return staged(map_rows(told.repartition(parts, "part").sortWithinPartitions("part"), meet, PART, out_rows=256), name)
+
+
+def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block, its anchors that occur in two documents or more."""
+    def tell(found: Iterator[tuple]) -> Iterator[tuple]:
+        for block, _, _, data in found:
+            each = [_distinct(string_anchors(text)[0]) for _, text in texts_of(data)]
+            anchors, counts = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
+            told = np.zeros(len(anchors), HELD)
+            told["twice"] = counts > 1
+            yield from by_part(block, ANCHORS, parts, anchors, told)
+
+    return exchange(map_rows(blocks, tell, PART, out_rows=256), parts, HELD, lambda rows, starts: (
+        np.diff(np.append(starts, len(rows))) > 1) | np.logical_or.reduceat(rows["twice"], starts), "anchors")
+
+
+def asked_anchors(known: list[DataFrame], parts: int) -> DataFrame:
+    """For each block, its anchors of strings that are open in a document after the first that holds the anchor."""
+    def tell(block_id: int, block: Block) -> Iterator[tuple]:
+        held, opened = block.anchor_ids()
+        told = np.zeros(len(held[0]), OPEN)
+        told["least"], told["most"] = held[1], NO_ID
+        told["most"][np.searchsorted(held[0], opened[0])] = opened[1]
+        yield from by_part(block_id, ASKED, parts, held[0], told)
+
+    return exchange(by_block(known, tell, PART), parts, OPEN, lambda rows, starts: np.maximum.reduceat(
+        rows["most"], starts) > np.minimum.reduceat(rows["least"], starts), "asked-anchors")
 
 
 def _contains(known: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -161,35 +192,54 @@ def _contains(known: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 class Block:
     """A block's documents and what is known of their strings so far."""
 
-    def __init__(self, rows: list[tuple]):
-        """``rows``: (kind, part, data) of one block, by kind, then part."""
+    def __init__(self, rows: list[tuple], known_kind: int):
+        """``rows``: (kind, part, data) of one block, by kind, then part; all kinds up to ``known_kind`` are known."""
         got = {kind: [(part, data) for _, part, data in group]
                for kind, group in itertools.groupby(rows, key=operator.itemgetter(0))}
         self.texts = texts_of(got[TEXTS][0][1])
-        known = np.unique(np.concatenate([np.zeros(0, np.uint32), *(
-            np.frombuffer(data, np.uint32) for _, data in got.get(ANCHORS, []))]))
-        self.ends, self.inner = [], []
+        known = self._anchors(got.get(ANCHORS, []))
+        self.ends, self.inner, self.anchors = [], [], []
         for _, text in self.texts:
             anchors, at_end = string_anchors(text)
             can = _contains(known, anchors.astype(np.uint32))
             self.ends.append(np.flatnonzero(can & at_end))
             self.inner.append(np.flatnonzero(can & ~at_end))
+            self.anchors.append(anchors[self.inner[-1]])
         self.repeated = [np.zeros(0, np.int64)] * len(self.texts)
-        if FIRST in got:
-            self._mark(self.ends, got[FIRST])
-            self.inner = [self._open(inner, done) for inner, done in zip(self.inner, self.repeated, strict=True)]
-        if SECOND in got:
-            self._mark(self.inner, got[SECOND])
+        if known_kind >= FIRST:
+            self._mark(self.ends, got.get(FIRST, []))
+        asked = self._anchors(got.get(ASKED, []))
+        self.asked = [inner[_contains(asked, anchors.astype(np.uint32))]
+                      for inner, anchors in zip(self.inner, self.anchors, strict=True)]
+        if known_kind >= SECOND:
+            self._mark(self.asked, got.get(SECOND, []))
+
+    @staticmethod
+    def _anchors(rows: list[tuple]) -> np.ndarray:
+        return np.unique(np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(data, np.uint32) for _, data in rows)]))
+
+    def anchor_ids(self) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Anchors of inner strings with the smallest id that holds each, and those of open strings with the largest."""
+        ids = np.array([key for key, _ in self.texts], np.int64)
+        held = [_distinct(anchors) for anchors in self.anchors]
+        opened = [_distinct(anchors[self._open(inner, done)]) for inner, anchors, done in zip(
+            self.inner, self.anchors, self.repeated, strict=True)]
+        # Documents are in order of id, so the first place of an anchor has its smallest id.
+        pairs = []
+        for each, keys in ((held, ids), (opened[::-1], ids[::-1])):
+            anchors, first = np.unique(np.concatenate(each), return_index=True)
+            pairs.append((anchors, np.repeat(keys, [len(x) for x in each])[first]))
+        return pairs[0], pairs[1]
 
     @staticmethod
     def _open(inner: np.ndarray, done: np.ndarray) -> np.ndarray:
-        """Strings that don't lie between two repeated neighbours close to each other."""
+        """Which strings don't lie between two repeated neighbours close to each other."""
         if not len(done):
-            return inner
+            return np.ones(len(inner), bool)
         after = np.searchsorted(done, inner)
         between = (after > 0) & (after < len(done))
         gap = done[np.minimum(after, len(done) - 1)] - done[np.maximum(after - 1, 0)]
-        return inner[~(between & (gap <= LENGTH))]
+        return ~(between & (gap <= LENGTH))
 
     def run(self, places: list[np.ndarray]) -> list[tuple[bytes, int]]:
         """The distinct strings at the places, sorted, each with the smallest id that holds it."""
@@ -206,7 +256,7 @@ class Block:
         least = {string: key for string, key in run}
         for at, data in flags:
             for place in np.frombuffer(data, np.int32).tolist():
-                least[run[at + place][0]] = -(1 << 63)
+                least[run[at + place][0]] = NO_ID
         for doc, ((key, text), starts) in enumerate(zip(self.texts, places, strict=True)):
             data = text.tobytes()
             found = [at for at in starts.tolist() if least[data[at:at + LENGTH]] < key]
@@ -292,14 +342,15 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, int]]]) -> Iterator[tuple[i
 
 
 def by_block(parts: list[DataFrame], rows, schema: str) -> DataFrame:
-    """Run ``rows(block id, Block)`` over each block with all that is known of it."""
+    """Run ``rows(block id, Block)`` over each block with all that is known of it, one table of ``parts`` per kind."""
+    known_kind = len(parts) - 1
     known = parts[0]
     for part in parts[1:]:
         known = known.union(part)
 
     def run(found: Iterator[tuple]) -> Iterator[tuple]:
         for block, group in itertools.groupby(found, key=operator.itemgetter(0)):
-            yield from rows(block, Block([row[1:] for row in group]))
+            yield from rows(block, Block([row[1:] for row in group], known_kind))
 
     return map_rows(known.repartition("block").sortWithinPartitions("block", "kind", "part"), run, schema)
 
@@ -307,7 +358,7 @@ def by_block(parts: list[DataFrame], rows, schema: str) -> DataFrame:
 def sort_strings(known: list[DataFrame], kind: int, splitters: list[bytes]) -> DataFrame:
     """Merge the blocks' runs; for each block, the places in its run that smaller ids hold elsewhere."""
     def send(block_id: int, block: Block) -> Iterator[tuple]:
-        run = block.run(block.ends if kind == FIRST else block.inner)
+        run = block.run(block.ends if kind == FIRST else block.asked)
         cuts = [0, *(bisect.bisect_left(run, (string,)) for string in splitters), len(run)]
         for task, (a, b) in enumerate(itertools.pairwise(cuts)):
             if a < b:
@@ -360,9 +411,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             "data", F.pmod(F.hash(id_col), F.length("data") - LENGTH + 1) + 1, F.lit(LENGTH)).alias("string"))
     strings = sorted({bytes(row["string"]) for row in sample.collect()})
     splitters = sorted({strings[i * len(strings) // parts] for i in range(1, parts)}) if strings else []
-    known = [blocks, exchange_anchors(blocks, parts)]
-    for kind in (FIRST, SECOND):
-        known.append(sort_strings(known, kind, splitters))
+    known = [blocks, shared_anchors(blocks, parts)]
+    known.append(sort_strings(known, FIRST, splitters))
+    known.append(asked_anchors(known, parts))
+    known.append(sort_strings(known, SECOND, splitters))
 
     def finish(_: int, block: Block) -> Iterator[tuple]:
         for (key, text), starts in zip(block.texts, block.repeated, strict=True):

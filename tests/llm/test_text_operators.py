@@ -96,13 +96,28 @@ def test_links_of_large_groups_are_cut_again(spark, monkeypatch):
     assert {v: roots.get(v, v) for (v,) in signed} == root
 
 
-def test_repeated_passages_are_removed_exactly(docs, empty):
-    texts = {i: (text or "").encode() for i, text in corpus()}
+def stitched(seed):
+    """Texts made of overlapping cuts of one long text, so that repeated passages start and end everywhere."""
+    rng = random.Random(seed)
+    source = prose(seed, 400)
+    texts = []
+    for _ in range(60):
+        cuts = [rng.randrange(len(source) - 150) for _ in range(12)]
+        texts.append("".join(source[at:at + rng.randrange(20, 150)] for at in cuts))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(corpus(), 3), (corpus(), 1), (stitched(1), 4), (stitched(2), 1)])
+def test_repeated_passages_are_removed_exactly(spark, rows, partitions):
+    texts = {i: (text or "").encode() for i, text in rows}
     first = {}
     for i in sorted(texts):
         for at in range(len(texts[i]) - 49):
             first.setdefault(texts[i][at:at + 50], i)
-    for row in substring_dedup.remove_repeats(docs).collect():
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    found = substring_dedup.remove_repeats(docs).collect()
+    assert len(found) == len(rows)
+    for row in found:
         text = texts[row.doc_id]
         gone = set()
         for at in range(len(text) - 49):
@@ -110,6 +125,9 @@ def test_repeated_passages_are_removed_exactly(docs, empty):
                 gone.update(range(at, at + 50))
         assert bytes(row.kept) == bytes(b for at, b in enumerate(text) if at not in gone)
         assert {at for span in row.spans for at in range(span.start, span.end)} == gone
+
+
+def test_no_passages_in_an_empty_table(empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
