@@ -25,12 +25,11 @@ string put out and compares only beyond it.
 
 A frequent passage costs one string per block, however many documents share it. Null
 and empty texts have nothing to remove; rows that repeat an id are not smaller than
-each other. A document is handled in one task, with memory of about 60 times its size.
+each other. A document is handled in one task, with memory of about 150 times its size.
 """
 
 from __future__ import annotations
 
-import bisect
 import itertools
 import operator
 import uuid
@@ -55,6 +54,8 @@ HELD = np.dtype([("low", np.uint32), ("twice", np.bool_)])
 #: Its low bits, the smallest id that holds it, and the largest id with an open string of it.
 OPEN = np.dtype([("low", np.uint32), ("least", np.int64), ("most", np.int64)])
 NO_ID = -(1 << 63)
+#: Strings in arrays end in a byte 1, because NumPy ignores zeros at the end.
+STRING = np.dtype(f"S{LENGTH + 1}")
 
 
 def pack(data: bytes) -> bytes:
@@ -241,38 +242,44 @@ class Block:
         gap = done[np.minimum(after, len(done) - 1)] - done[np.maximum(after - 1, 0)]
         return ~(between & (gap <= LENGTH))
 
-    def run(self, places: list[np.ndarray]) -> list[tuple[bytes, int]]:
-        """The distinct strings at the places, sorted, each with the smallest id that holds it."""
-        least: dict[bytes, int] = {}
-        for (key, text), starts in zip(self.texts, places, strict=True):
-            data = text.tobytes()
-            for at in starts.tolist():
-                least.setdefault(data[at:at + LENGTH], key)
-        return sorted(least.items())
+    def run(self, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct strings at the places, sorted; the smallest id that holds each; each place's string in this order."""
+        strings = np.ones((sum(map(len, places)), LENGTH + 1), np.uint8)
+        at = 0
+        for (_, text), starts in zip(self.texts, places, strict=True):
+            if len(starts):
+                strings[at:at + len(starts), :LENGTH] = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[starts]
+                at += len(starts)
+        strings = strings.view(STRING).ravel()
+        # Documents are in order of id and the sort is stable, so the first of equal strings has the smallest.
+        order = np.argsort(strings, kind="stable")
+        strings = strings[order]
+        new = np.ones(len(strings), bool)
+        new[1:] = strings[1:] != strings[:-1]
+        run_places = np.empty(len(strings), np.int64)
+        run_places[order] = np.cumsum(new) - 1
+        return strings[new], self._ids(places)[order][new], run_places
+
+    def _ids(self, places: list[np.ndarray]) -> np.ndarray:
+        return np.repeat(np.array([key for key, _ in self.texts], np.int64), [len(starts) for starts in places])
 
     def _mark(self, places: list[np.ndarray], flags: list[tuple]) -> None:
-        run = self.run(places)
+        _, least, run_places = self.run(places)
         # A string met in an earlier document of another block is repeated here for all ids.
-        least = {string: key for string, key in run}
         for at, data in flags:
-            for place in np.frombuffer(data, np.int32).tolist():
-                least[run[at + place][0]] = NO_ID
-        for doc, ((key, text), starts) in enumerate(zip(self.texts, places, strict=True)):
-            data = text.tobytes()
-            found = [at for at in starts.tolist() if least[data[at:at + LENGTH]] < key]
-            self.repeated[doc] = np.union1d(self.repeated[doc], np.array(found, np.int64)).astype(np.int64)
-
-
-def front_code(run: list[tuple[bytes, int]]) -> bytes:
-    """Shared prefix lengths, the bytes after them, and the ids of a sorted run."""
-    shared, rest, before = bytearray(), [], b""
-    for string, _ in run:
-        n = shared_length(before, string, 0) if before else 0
-        shared.append(n)
-        rest.append(string[n:])
-        before = string
-    ids = np.array([key for _, key in run], np.int64)
-    return pack(len(run).to_bytes(4, "little") + bytes(shared) + ids.tobytes() + b"".join(rest))
+            least[at + np.frombuffer(data, np.int32)] = NO_ID
+        later = np.split(least[run_places] < self._ids(places), np.cumsum([len(starts) for starts in places])[:-1])
+        self.repeated = [np.union1d(done, starts[hit]).astype(np.int64) for done, starts, hit in zip(
+            self.repeated, places, later, strict=True)]
+
+
+def front_code(strings: np.ndarray, ids: np.ndarray) -> bytes:
+    """Shared prefix lengths, the bytes after them, and the ids of a sorted run of distinct strings."""
+    rows = strings.view(np.uint8).reshape(-1, LENGTH + 1)[:, :LENGTH]
+    shared = np.zeros(len(rows), np.uint8)
+    shared[1:] = (rows[1:] != rows[:-1]).argmax(axis=1)
+    rest = rows[np.arange(LENGTH) >= shared[:, None]]
+    return pack(len(rows).to_bytes(4, "little") + shared.tobytes() + ids.tobytes() + rest.tobytes())
 
 
 def read_run(data: bytes) -> Iterator[tuple[int, bytes, int]]:
@@ -358,11 +365,11 @@ def by_block(parts: list[DataFrame], rows, schema: str) -> DataFrame:
 def sort_strings(known: list[DataFrame], kind: int, splitters: list[bytes]) -> DataFrame:
     """Merge the blocks' runs; for each block, the places in its run that smaller ids hold elsewhere."""
     def send(block_id: int, block: Block) -> Iterator[tuple]:
-        run = block.run(block.ends if kind == FIRST else block.asked)
-        cuts = [0, *(bisect.bisect_left(run, (string,)) for string in splitters), len(run)]
+        strings, ids, _ = block.run(block.ends if kind == FIRST else block.asked)
+        cuts = [0, *np.searchsorted(strings, np.array([string + b"\1" for string in splitters], STRING)).tolist(), len(strings)]
         for task, (a, b) in enumerate(itertools.pairwise(cuts)):
             if a < b:
-                yield block_id, task, a, front_code(run[a:b])
+                yield block_id, task, a, front_code(strings[a:b], ids[a:b])
 
     def merge(found: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in itertools.groupby(found, key=operator.itemgetter(1)):

@@ -37,7 +37,8 @@ def corpus():
     """Copies, near copies, shared passages, an empty text, a null, one word, a long text."""
     texts = [prose(i, 60 + 7 * i) for i in range(12)]
     texts += [texts[0], texts[1].replace("ta", "to", 1), texts[2] + "\n" + texts[3], "", None, "word", " \n\t ",
-              texts[4][100:400] + "\n" + prose(99, 30), prose(100, 6000), "A" * 300, "x" + "A" * 200]
+              texts[4][100:400] + "\n" + prose(99, 30), prose(100, 6000), "A" * 300, "x" + "A" * 200,
+              "\0" * 120 + "b", "c" + "\0" * 90]
     return list(enumerate(texts, start=5))
 
 
@@ -134,7 +135,9 @@ def test_no_passages_in_an_empty_table(empty):
 def test_merge_of_sorted_runs():
     rng = random.Random(1)
     runs = [sorted({bytes(rng.choice(b"ab") for _ in range(50)): i for _ in range(40)}.items()) for i in range(5)]
-    coded = [substring_dedup.read_run(substring_dedup.front_code(run)) for run in runs]
+    coded = [substring_dedup.read_run(substring_dedup.front_code(
+        np.array([string + b"\1" for string, _ in run], substring_dedup.STRING), np.array([i for _, i in run])))
+        for run in runs]
     places = [0] * 5
     merged = []
     for _, run, _ in substring_dedup.merge_runs(coded):
