@@ -15,7 +15,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.constraints import with_rejections
+from keelson.operators.constraints import split_rejected
 from keelson.operators.costs import standard_prices
 from keelson.operators.filters import filter_active_orders, filter_internal_stock, text_field
 from keelson.operators.merge import upsert
@@ -35,9 +35,11 @@ def run_times(land: Landing, table: str) -> list[tuple[int, object]]:
     return sorted((r["run_id"], epoch + timedelta(microseconds=r["t"])) for r in rows.collect())
 
 
-def _accepted(rows: DataFrame, table: str) -> DataFrame:
-    tagged = with_rejections(rows, table)
-    return tagged.where(F.size("rejected_columns") == 0).drop("errors", "rejected_columns")
+def _accepted(warehouse: Warehouse, checked: DataFrame, table: str, name: str) -> DataFrame:
+    """The records a table can take, staged by run; the others are listed in ``<table>_rejects``."""
+    accepted, rejected = split_rejected(warehouse.stage(checked, name, "run_id"), table)
+    warehouse.table(f"{table}_rejects").write(rejected)
+    return accepted
 
 
 def _apply_runs(table: VersionedTable, runs, source_for_run, data, identity=None) -> None:
@@ -53,7 +55,7 @@ def _apply_runs(table: VersionedTable, runs, source_for_run, data, identity=None
 def sync_order_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the order runs in order to ``sale_order`` (restartable)."""
     checked = orders_checked(filter_active_orders(land.records("order_records")))
-    staged = warehouse.stage(_accepted(checked, "sale_order"), "order_runs", "run_id")
+    staged = _accepted(warehouse, checked, "sale_order", "order_runs")
     table = warehouse.table("sale_order")
     _apply_runs(table, run_times(land, "order_records"),
                 lambda r: staged.where(F.col("run_id") == r), ORDER_DATA, "id")
@@ -62,8 +64,8 @@ def sync_order_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
 
 def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the line runs in order, with order state and product cost as of each run."""
-    lines = warehouse.stage(_accepted(lines_checked(land.records("order_line_records")),
-                                      "sale_order_line"), "line_runs", "run_id")
+    lines = _accepted(warehouse, lines_checked(land.records("order_line_records")),
+                      "sale_order_line", "line_runs")
     orders = land.records("order_records", dedupe=False)
     states = warehouse.stage(orders.select(
         F.try_variant_get(F.col("v"), "$.id", "long").alias("order_id"), "seq", "run_id",
@@ -92,8 +94,7 @@ def sync_stock_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the stock runs in order to ``inventory_stock``, replacing quantities."""
     quants = filter_internal_stock(land.records("quant_records"),
                                    land.records("location_records", dedupe=False))
-    staged = warehouse.stage(_accepted(quants_checked(quants), "inventory_stock"),
-                             "stock_runs", "run_id")
+    staged = _accepted(warehouse, quants_checked(quants), "inventory_stock", "stock_runs")
     table = warehouse.table("inventory_stock")
     _apply_runs(table, run_times(land, "quant_records"),
                 lambda r: staged.where(F.col("run_id") == r), STOCK_DATA)

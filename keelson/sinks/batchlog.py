@@ -58,18 +58,18 @@ class BatchLog:
     def last_id_before(self, batch: int, id_col: str = "id") -> int:
         """Highest id written by committed batches before ``batch`` (0 when none).
 
-        A batch committed without its marker (a stop between the two steps)
-        is read once to recover its last id.
+        Ids grow from batch to batch, so the newest batch decides. One committed
+        without its marker (a stop between the two steps) is read to recover its
+        last id.
         """
-        ids = []
-        for b, (name, last) in self._committed().items():
+        for b, (name, last) in sorted(self._committed().items(), reverse=True):
             if b >= batch:
                 continue
             if last is None:
                 last = self.spark.read.parquet(f"{self.root}/{name}").agg(F.max(id_col)).first()[0]
             if last is not None:
-                ids.append(last)
-        return max(ids, default=0)
+                return last
+        return 0
 
     def write(self, batch: int, df: DataFrame, id_col: str | None = None) -> bool:
         """Write one batch unless it is already committed; True when written."""
@@ -79,9 +79,11 @@ class BatchLog:
         df.write.mode("errorifexists").parquet(folder)
         if id_col:
             last = self.spark.read.parquet(folder).agg(F.max(id_col)).first()[0]
-            if last is not None:
-                jvm, fs = self._fs()
-                fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{_LAST_ID}{last}")).close()
+            if last is None:
+                # A batch without rows carries the last id forward.
+                last = self.last_id_before(batch, id_col)
+            jvm, fs = self._fs()
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{_LAST_ID}{last}")).close()
         return True
 
     def read(self, schema: StructType | None = None, before: int | None = None,

@@ -5,7 +5,13 @@ import os
 from pyspark.sql import functions as F
 
 from keelson.operators import events as ev
+from keelson.operators.constraints import split_rejected
+from keelson.operators.filters import filter_active_orders
+from keelson.operators.normalize import orders_checked
+from keelson.plans.incremental import sync_order_runs
+from keelson.sinks.batchlog import BatchLog
 from keelson.sinks.versioned import VersionedTable
+from keelson.sinks.warehouse import Warehouse
 from keelson.sources.landing import Landing
 from keelson.streaming.jobs import ArrivalJob, OrderUpsertJob
 
@@ -45,3 +51,28 @@ def test_order_stream_over_split_landing_equals_one_batch(spark, small, scratch)
     ids = sorted(r.id for r in table.read().collect())
     assert ids == list(range(1, len(ids) + 1))
     assert os.path.isdir(f"{scratch}/ckpt")
+    assert_all_accounted_for(Landing(spark, small), job.rejects.read())
+
+
+def assert_all_accounted_for(land, rejects):
+    """Every order record that the table can't take is listed, and no other."""
+    _, rejected = split_rejected(orders_checked(filter_active_orders(land.records("order_records"))), "sale_order")
+    expected = {r.seq for r in rejected.select("seq").collect()}
+    assert expected
+    assert {r.seq for r in rejects.select("seq").collect()} == expected
+
+
+def test_run_by_run_sync_lists_rejected_records(spark, small, scratch):
+    warehouse = Warehouse(spark, scratch)
+    sync_order_runs(Landing(spark, small), warehouse)
+    assert_all_accounted_for(Landing(spark, small), warehouse.table("sale_order_rejects").read())
+
+
+def test_batches_without_rows_carry_the_last_id_forward(spark, scratch):
+    log = BatchLog(spark, f"{scratch}/log")
+    log.write(0, spark.range(1, 8), id_col="id")
+    for batch in (1, 2):
+        log.write(batch, spark.range(0), id_col="id")
+    assert {last for _, last in log._committed().values()} == {7}
+    assert log.last_id_before(3) == 7
+    assert log.last_id_before(0) == 0
