@@ -53,16 +53,16 @@ def compare(x: Column, op: str, value: object) -> Column:
 def apply_domain(
     records: DataFrame,
     domain: list[Triple] | None,
-    default: Callable[[DataFrame], DataFrame],
+    default: Callable[[DataFrame], DataFrame] | None = None,
     related: dict[str, DataFrame] | None = None,
     v: str = "v",
 ) -> DataFrame:
-    """Filter parsed records by ``domain`` (or by ``default`` when it is None).
+    """Filter parsed records by ``domain``; when it is None, by ``default`` if there is one.
 
     ``related`` maps a relation field to its records, for dotted fields.
     """
     if domain is None:
-        return default(records)
+        return records if default is None else default(records)
     related = related or {}
     out = records
     for i, (name, op, value) in enumerate(domain):

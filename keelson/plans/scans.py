@@ -48,22 +48,37 @@ def order_scan_checked(land: Landing, domain: list | None = None,
     return orders.where(F.col("state") != "cancel")
 
 
-def line_scan_checked(land: Landing) -> DataFrame:
-    """Line records of non-cancelled orders, normalised and costed, with parse errors."""
+def line_scan_checked(land: Landing, domain: list | None = None) -> DataFrame:
+    """Line records of non-cancelled orders (or those of a caller's domain), normalised and costed, with parse errors."""
+    costs = build_cost_map(land.records("product_records", dedupe=False))
+    if domain is not None:
+        related = {"order_id": land.records("order_records", dedupe=False),
+                   "product_id": land.records("product_records", dedupe=False)}
+        kept = apply_domain(land.records("order_line_records"), domain, related=related)
+        return enrich_line_cost(lines_checked(kept), costs)
     lines = one_per_record(lines_checked(land.records("order_line_records", dedupe=False)))
     cancelled = cancelled_order_ids(land.records("order_records", dedupe=False)).withColumnRenamed("order_id", "gone")
     active = lines.join(cancelled, lines["order_id"] == cancelled["gone"], "left_anti")
-    return enrich_line_cost(active, build_cost_map(land.records("product_records", dedupe=False)))
+    return enrich_line_cost(active, costs)
 
 
-def quant_scan_checked(land: Landing) -> DataFrame:
-    """Quant records in internal locations, normalised, with parse errors."""
+def quant_scan_checked(land: Landing, domain: list | None = None) -> DataFrame:
+    """Quant records in internal locations (or those of a caller's domain), normalised, with parse errors."""
+    if domain is not None:
+        related = {"location_id": land.records("location_records", dedupe=False),
+                   "product_id": land.records("product_records", dedupe=False)}
+        return quants_checked(apply_domain(land.records("quant_records"), domain, related=related))
     quants = one_per_record(quants_checked(land.records("quant_records", dedupe=False)))
     internal = internal_location_ids(land.records("location_records", dedupe=False)).withColumnRenamed(
         "location_id", "inside")
     return quants.join(internal, quants["location_id"] == internal["inside"], "left_semi")
 
 
+def _first(rows: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` rows by id; all rows when it is 0."""
+    return rows.orderBy("src_id", "seq").limit(limit) if limit else rows
+
+
 def scan_sale_orders(spark: SparkSession, base_dir: str, domain: list | None = None,
                      limit: int = 0) -> DataFrame:
     """Order records that are not cancelled, as typed order rows (one per version).
@@ -71,20 +86,27 @@ def scan_sale_orders(spark: SparkSession, base_dir: str, domain: list | None = N
     A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
     """
     configure(spark)
-    rows = parsed_only(order_scan_checked(Landing(spark, base_dir), domain)).select(*ORDER_SCAN)
-    return rows.orderBy("src_id", "seq").limit(limit) if limit else rows
+    return _first(parsed_only(order_scan_checked(Landing(spark, base_dir), domain)).select(*ORDER_SCAN), limit)
 
 
-def scan_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Line records of non-cancelled orders, typed and with the product's unit cost."""
+def scan_order_lines(spark: SparkSession, base_dir: str, domain: list | None = None,
+                     limit: int = 0) -> DataFrame:
+    """Line records of non-cancelled orders, typed and with the product's unit cost.
+
+    A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
+    """
     configure(spark)
-    return parsed_only(line_scan_checked(Landing(spark, base_dir))).select(*LINE_SCAN)
+    return _first(parsed_only(line_scan_checked(Landing(spark, base_dir), domain)).select(*LINE_SCAN), limit)
 
 
-def scan_stock_quants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quant records in internal locations, as typed stock rows (one per version)."""
+def scan_stock_quants(spark: SparkSession, base_dir: str, domain: list | None = None,
+                      limit: int = 0) -> DataFrame:
+    """Quant records in internal locations, as typed stock rows (one per version).
+
+    A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
+    """
     configure(spark)
-    return parsed_only(quant_scan_checked(Landing(spark, base_dir))).select(*QUANT_SCAN)
+    return _first(parsed_only(quant_scan_checked(Landing(spark, base_dir), domain)).select(*QUANT_SCAN), limit)
 
 
 def current_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
