@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import io
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -232,6 +234,44 @@ def test_scores_prefer_target_text(spark, docs):
     assert min(s for i, s in by_id.items() if i % 2) > max(s for i, s in by_id.items() if not i % 2)
 
 
+def test_scores_count_every_word_and_pair(spark):
+    """Against a plain version, and on texts that differ only in words far down the frequency list."""
+    rng = random.Random(5)
+    common = [f"w{i}" for i in range(1500)]
+    rare = [[f"{side}{i}" for i in range(300)] for side in "ab"]
+    rows = [(i, " ".join(word for _ in range(150) for word in (*rng.choices(common, k=3), rng.choice(rare[i % 2]))))
+            for i in range(60)] + [(60, None), (61, "alone")]
+    targets = {i for i in range(0, 40, 2)}
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in lm_scoring.score(frame, frame.where(F.col("doc_id").isin(*targets)).select("doc_id")).collect()}
+    assert min(found[i].score for i in range(0, 60, 2)) > max(found[i].score for i in range(1, 60, 2))
+
+    def grams(ids):
+        words, pairs, before = Counter(), Counter(), Counter()
+        for i in ids:
+            text = (rows[i][1] or "").split()
+            words.update(text)
+            pairs.update(zip(["", *text], text))
+            before.update(["", *text][:-1])
+        return words, pairs, before
+
+    def loss(i, ids):
+        text = rows[i][1].split()
+        words, pairs, before = grams(set(ids) - {i})
+        others = grams(set(range(62)) - {i})[0]
+        n_types, all_types = len(grams(ids)[0]), len(grams(range(62))[0])
+        total = 0.0
+        for a, b in zip(["", *text], text):
+            corpus = (others[b] + 1) / (grams_all + all_types)
+            prior = (words[b] + n_types * corpus) / (sum(words.values()) + n_types)
+            total -= math.log((pairs[a, b] + 200 * prior) / (before[a] + 200))
+        return total / len(text)
+
+    grams_all = sum(grams(range(62))[0].values())
+    for i in (0, 1, 41, 61):
+        assert (found[i].target_loss, found[i].background_loss) == pytest.approx((loss(i, targets), loss(i, range(62))))
+
+
 def test_paraphrased_items_are_found(spark):
     items = [(i, prose(1000 + i, 20) + ". " + prose(2000 + i, 12) + ".") for i in range(12)]
     changed = items[1][1].split()
