@@ -284,6 +284,21 @@ def test_paraphrased_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 0), (101, 1)}
 
 
+def test_copies_of_short_and_long_items_are_found(spark):
+    rng = random.Random(11)
+    names = [f"{a}{b}{c}" for a in WORDS for b in WORDS for c in WORDS]
+
+    def text(n):
+        return " ".join(rng.choices(names, k=n))
+
+    items = [(i, text(n)) for i, n in enumerate([5, 6, 8, 12, 20, 40, 64, 90, 130, 200, 300, 400, 500] * 3)]
+    rows = [(i, f"{text(rng.randrange(150))} {item} {text(rng.randrange(150))}") for i, item in items]
+    rows += [(100 + i, text(300)) for i in range(20)]
+    found = decontamination.find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.where("overlap = 1").collect()} == {(i, i) for i, _ in items}
+
+
 def test_lists_apply_as_of_the_fetch_day(spark):
     entries = [("example.com", "block", "2024-02-01"), ("example.com", "remove", "2024-03-01"),
                ("ok.example.com", "allow", "2024-01-01"), ("example.com/en", "block", "2024-01-01"), (None, "block", "2024-01-01")]
