@@ -299,6 +299,22 @@ def test_copies_of_short_and_long_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.where("overlap = 1").collect()} == {(i, i) for i, _ in items}
 
 
+def test_words_put_in_place_of_others_do_not_hide_an_item(spark):
+    rng = random.Random(12)
+    names = [f"{a}{b}" for a in WORDS for b in WORDS]
+    items = [(i, " ".join(rng.choices(names, k=30))) for i in range(20)]
+    rows = [(100 + i, " ".join(rng.choices(names, k=300))) for i in range(60)]
+    for i, item in items:
+        words = item.split()
+        for at in rng.sample(range(24), 8):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    found = decontamination.find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string").withColumn(
+                                                  "answer", F.substring_index("text", " ", -5)))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_lists_apply_as_of_the_fetch_day(spark):
     entries = [("example.com", "block", "2024-02-01"), ("example.com", "remove", "2024-03-01"),
                ("ok.example.com", "allow", "2024-01-01"), ("example.com/en", "block", "2024-01-01"), (None, "block", "2024-01-01")]
