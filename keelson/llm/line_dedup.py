@@ -35,16 +35,16 @@ RARITY_BITS = 12
 
 def _hashes(line: Column) -> Column:
     words = F.array_remove(F.split(F.translate(line, "\t\r\x0b\x0c", "    "), " "), "")
-    return F.transform(words, lambda word: F.hash(word))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def line_tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line, tokens)`` of all lines of five words or more; tokens are hashes."""
+    """``(doc, line, tokens)`` of all lines of five words or more; tokens are 64-bit hashes."""
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(
         F.split(text_col, "\n")).alias("line", "text"))
     hashed = lines.select("doc", "line", _hashes(F.col("text")).alias("w")).where(F.size("w") >= TOKEN_WORDS)
     runs = F.transform(F.sequence(F.lit(0), F.size("w") - TOKEN_WORDS),
-                       lambda i: F.hash(*[F.col("w")[i + k] for k in range(TOKEN_WORDS)]))
+                       lambda i: F.xxhash64(*[F.col("w")[i + k] for k in range(TOKEN_WORDS)]))
     return hashed.select("doc", "line", F.array_distinct(runs).alias("tokens"))
 
 
@@ -52,16 +52,17 @@ def rarity(tokens: DataFrame) -> Column:
     """How often the tokens of each slot occur, as an array of a fixed number of slots."""
     counts = np.zeros(1 << RARITY_BITS, np.int32)
     for row in tokens.select(F.explode("tokens").alias("token")).groupBy(
-            F.shiftrightunsigned("token", 32 - RARITY_BITS).alias("slot")).count().collect():
+            F.shiftrightunsigned("token", 64 - RARITY_BITS).cast("int").alias("slot")).count().collect():
         counts[row["slot"]] = min(row["count"], 2**31 - 1)
     return F.lit(counts)
 
 
 def rare_tokens(tokens: DataFrame, counts: Column) -> DataFrame:
     """``(token, doc, line, place, size)``: the rarest tokens of each line, as many as the prefix filter needs."""
-    # Count in the high half, token in the low half: sorting orders by rarity.
+    # Count in the high half, half of the token in the low half: sorting orders by rarity.
+    # Lines that share only such a half are told apart when their whole tokens are compared.
     ranked = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(
-        counts[F.shiftrightunsigned(t, 32 - RARITY_BITS)].cast("long"), 32).bitwiseOR(t.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))))
+        counts[F.shiftrightunsigned(t, 64 - RARITY_BITS).cast("int")].cast("long"), 32).bitwiseOR(t.bitwiseAND(F.lit(0xFFFFFFFF)))))
     size = F.size("tokens")
     needed = size - F.ceil(size * MIN_SIMILARITY - 1e-9).cast("int") + 1
     return tokens.select("doc", "line", size.alias("size"), F.posexplode(F.slice(ranked, F.lit(1), needed)).alias(

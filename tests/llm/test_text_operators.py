@@ -168,6 +168,13 @@ def test_similar_lines(spark, empty):
     assert line_dedup.duplicate_lines(empty).count() == 0
 
 
+def test_lines_with_equal_short_hashes_stay(spark):
+    words = spark.range(400_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    pairs = words.groupBy(F.hash("word")).agg(F.sort_array(F.collect_list("word")).alias("same")).where(F.size("same") > 1)
+    rows = [(i, f"one two three four {word}") for i, word in enumerate(word for row in pairs.collect() for word in row["same"])]
+    assert rows and line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a/x y", "<p>ä</p>"), (1, "http://a/", "<p>ä</p>"), (2, None, None), (4, "u", "z" * 90000)]
     pages += [(i, "u", prose(i, 300)) for i in range(10, 60)]
