@@ -96,30 +96,31 @@ def features(text: bytes, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 #: Relative weight of the two groups of features.
 CHAR_SCALE, WORD_SCALE = 30.0, 0.3
-#: Features found in a smaller share of the labelled documents are left out.
-LEAST_SHARE = 0.01
+#: Features found in fewer labelled documents are left out, however many documents there are.
+LEAST_DOCS = 3
+#: Standard errors by which a feature's log odds are drawn towards zero, so that rare words
+#: count if they tell the classes apart, and chance finds don't.
+DOUBT = 3.0
 
 
 @dataclasses.dataclass
 class Classifier:
     """Weights over hashed slots and the calibration of their sum."""
 
-    chars: np.ndarray | None
+    chars: np.ndarray
     words: np.ndarray
     slope: float
     offset: float
 
     def probability(self, text: bytes, words: np.ndarray) -> float:
-        score = WORD_SCALE * float(self.words[words].sum())
-        if self.chars is not None:
-            total, n = 0.0, 0
-            for slots in char_slots(text):
-                total, n = total + float(self.chars[slots].sum()), n + len(slots)
-            score += CHAR_SCALE * total / max(1, n)
+        total, n = 0.0, 0
+        for slots in char_slots(text):
+            total, n = total + float(self.chars[slots].sum()), n + len(slots)
+        score = WORD_SCALE * float(self.words[words].sum()) + CHAR_SCALE * total / max(1, n)
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * score + self.offset))))
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, with_chars: bool = True,
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
         rounds: int = 60, decay: float = 1e-4) -> Classifier | None:
     """Adam on the class-balanced log loss; calibrated on every fourth row, held out."""
     if not len(labels) or labels.min() == labels.max():
@@ -130,14 +131,15 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, with_char
     slots, values = (np.concatenate(x) for x in zip(*rows, strict=True))
     owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x, _ in rows])
     size = 1 << HASH_BITS
-    least = max(1, LEAST_SHARE * len(labels))
-    used = (np.bincount(slots, minlength=2 * size) >= least)[slots] & (with_chars | (slots >= size))
+    used = (np.bincount(slots, minlength=2 * size) >= LEAST_DOCS)[slots]
     slots, values, owner = slots[used], values[used], owner[used]
     columns, slots = np.unique(slots, return_inverse=True)
     learn = ~held[owner]
     seen = [np.bincount(slots[learn], (labels[owner[learn]] == label).astype(float), len(columns)) + 1 for label in (0, 1)]
     # Each feature counts by its log odds between the classes, so that telling words stand out.
     odds = np.log(seen[1] / (labels[~held].sum() + 2) / seen[0] * ((1 - labels[~held]).sum() + 2)).astype(np.float32)
+    doubt = DOUBT * np.sqrt(1 / seen[0] + 1 / seen[1]).astype(np.float32)
+    odds = np.sign(odds) * np.maximum(np.abs(odds) - doubt, 0)
     values = values * odds[slots]
 
     def scores(weights: np.ndarray) -> np.ndarray:
@@ -157,7 +159,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, with_char
     slope, offset = _calibrate(scores(weights)[on] + bias, labels[on])
     full = np.zeros(2 * size, np.float32)
     full[columns] = weights * odds
-    return Classifier(full[:size] if with_chars else None, full[size:], slope, offset + slope * bias)
+    return Classifier(full[:size], full[size:], slope, offset + slope * bias)
 
 
 def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -198,7 +200,7 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> d
     for name, at in (("quality", 1), ("toxic", 2)):
         kept = [row for row in sample if row[at] in (0, 1)]
         made[name] = fit([(np.frombuffer(row[3], np.int32), np.frombuffer(row[4], np.float16).astype(np.float32))
-                           for row in kept], np.array([row[at] for row in kept], float), name == "quality")
+                           for row in kept], np.array([row[at] for row in kept], float))
     return made
 
 

@@ -214,6 +214,20 @@ def test_classifier_on_held_out_rows(spark):
     assert quality.keep_good(frame, models).columns == frame.columns
 
 
+def test_words_of_few_rows_tell_classes_apart():
+    """The insults are made up for the test; each stands in under one row of a hundred."""
+    rng = random.Random(4)
+    insults = [f"zz{a}{b}" for a in WORDS[:6] for b in WORDS[:6]]
+    texts = [" ".join([prose(i, 80), *(rng.sample(insults, 3) if i % 10 == 0 else [])]).encode() for i in range(1500)]
+    labels = np.array([i % 10 == 0 for i in range(1500)], float)
+    hashes = [quality.word_hashes(text.split()) for text in texts]
+    order = np.random.default_rng(1).permutation(1500)
+    model = quality.fit([quality.features(texts[i], hashes[i]) for i in order[:1200]], labels[order[:1200]])
+    found = np.array([model.probability(texts[i], quality.word_slots(hashes[i])) > quality.MAX_TOXIC for i in order[1200:]])
+    toxic = labels[order[1200:]] == 1
+    assert found[toxic].mean() > 0.8 and found[~toxic].mean() < 0.05
+
+
 def test_budgets_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     found = mixing.leaf_budgets(tokens, {("a",): 0.5, ("b",): 0.5}, 100, max_epochs=1)
