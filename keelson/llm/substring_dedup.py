@@ -408,7 +408,10 @@ def repeated_bytes(n: int, starts: np.ndarray) -> np.ndarray:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, kept, n_bytes, n_removed, spans)`` per document: remaining bytes and removed byte ranges."""
+    """``(id, kept, n_bytes, n_removed, spans)`` per document: remaining bytes and removed byte ranges.
+
+    Documents without an id have no place in the order; they come back whole.
+    """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), as_bytes(text_col).alias("data"))
     blocks = blocks_of(texts)
     parts = max(1, blocks.count() // 2)
@@ -429,8 +432,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]))).reshape(-1, 2).tolist()
             yield (key, text[~gone].tobytes(), len(text), int(gone.sum()), [{"start": a, "end": b} for a, b in edges])
 
-    return by_block(known, finish, f"`{id_col}` long, kept binary, n_bytes long, n_removed long, "
-                    "spans array<struct<start: long, end: long>>")
+    found = by_block(known, finish, f"`{id_col}` long, kept binary, n_bytes long, n_removed long, "
+                     "spans array<struct<start: long, end: long>>")
+    data = as_bytes(text_col)
+    return found.union(docs.where(F.col(id_col).isNull()).select(
+        F.col(id_col).cast("long"), data, F.length(data).cast("long"), F.lit(0).cast("long"),
+        F.array().cast("array<struct<start: long, end: long>>")))
 
 
 def substring_report(spark: SparkSession, base_dir: str) -> DataFrame:

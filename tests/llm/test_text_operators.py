@@ -130,6 +130,13 @@ def test_repeated_passages_are_removed_exactly(spark, rows, partitions):
         assert {at for span in row.spans for at in range(span.start, span.end)} == gone
 
 
+def test_documents_without_an_id_come_back_whole(spark):
+    text = prose(1, 40)
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
+    found = [(r.doc_id, bytes(r.kept).decode(), r.n_removed) for r in substring_dedup.remove_repeats(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, text, 0), (2, "", len(text.encode())), (None, text, 0), (None, "", 0)], key=str)
+
+
 def test_no_passages_in_an_empty_table(empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
