@@ -112,3 +112,18 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 def tables_of(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One landed table of ``base_dir``."""
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
+
+
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Run ``work(iterator of Arrow batches) -> tuples with one array per column`` on every partition."""
+    ship_package(df.sparkSession)
+    spark_schema = T.StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in work(batches):
+            columns = [x if isinstance(x, pa.Array) else pa.array(x, type=field.type)
+                       for x, field in zip(made, arrow_schema, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return df.mapInArrow(run, spark_schema)
