@@ -36,8 +36,10 @@ NEAREST = 20
 RECALL = 0.95
 #: Vectors that the graph and the classifier are fitted on, and those held out.
 SAMPLE, HELD_OUT = 8192, 1024
-#: Vectors for each partition, most partitions, and vectors for each block of a partition.
-PART_ROWS, MOST_PARTS, BLOCK_ROWS = 2048, 128, 32768
+#: Partitions, the same number at every size of the table, and vectors for each block of one.
+PARTS, BLOCK_ROWS = 64, 65536
+#: Vectors of the sample that a partition needs; a small table has fewer partitions.
+PART_SAMPLE = 128
 GRAPH_EDGES = 10
 HIDDEN, EPOCHS, BATCH, STEP = 128, 30, 256, 0.003
 SEED = 11
@@ -161,17 +163,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _lists(matrix: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """Rows of a matrix as an Arrow column of lists."""
-    ends = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(matrix.ravel(), type=kind))
-
-
 def _best(block: tuple[np.ndarray, np.ndarray], queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(ids, scores)`` of the ``k`` best of a block for each query; ties go to smaller ids."""
     ids, vectors = block
-    for at in range(0, len(queries), 128):
-        part = queries[at:at + 128]
+    for at in range(0, len(queries), 64):
+        part = queries[at:at + 64]
         rough = part @ vectors.T
         last = min(k, len(ids)) - 1
         # A matrix product rounds by place. Near ties are kept here and told apart below.
@@ -210,7 +206,7 @@ def _search(rows: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(rows: DataFrame, queries: Column, nearest: int = NEAREST, recall: float = RECALL,
-                       part_rows: int = PART_ROWS, block_rows: int = BLOCK_ROWS, id_col: str = "vec_id",
+                       parts: int = PARTS, block_rows: int = BLOCK_ROWS, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)`` of the rows for which ``queries`` holds.
 
@@ -224,7 +220,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, nearest: int = NEAREST,
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     good = good.where(F.size(vector_col) == length)
     vectors = good.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("asks")).distinct()
     # No result holds more than these copies of a vector: the query itself and its neighbours.
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -237,15 +233,17 @@ def nearest_neighbours(rows: DataFrame, queries: Column, nearest: int = NEAREST,
     sample = np.array([row[0] for row in picked.orderBy(id_col).select(vector_col).limit(
         2 * (SAMPLE + HELD_OUT)).collect()], np.float64)
     sample = np.random.default_rng(SEED).permutation(np.unique(sample, axis=0))
-    parts = max(1, min(MOST_PARTS, count // part_rows, len(sample) // 32))
+    parts = max(1, min(parts, len(sample) // PART_SAMPLE))
     router = fit_router(sample, parts, nearest, recall) if parts > 1 else Router(
         1.0, [np.zeros((length, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
 
+    kind = vectors.schema["vector"].dataType.simpleString()
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             yield router.place(_matrix(batch.column(1))), batch.column(0), batch.column(1)
 
-    placed = staged(map_batches(candidates, place, "part int, id long, vector array<double>"), "placed-vectors")
+    placed = staged(map_batches(candidates, place, f"part int, id long, vector {kind}"), "placed-vectors")
     sizes = np.zeros(parts, np.int64)
     for row in placed.groupBy("part").count().collect():
         sizes[row["part"]] = row["count"]
@@ -263,12 +261,11 @@ def nearest_neighbours(rows: DataFrame, queries: Column, nearest: int = NEAREST,
             copies = blocks[part]
             row, part = np.repeat(row, copies), np.repeat(part, copies)
             cell = np.arange(len(part)) - np.repeat(np.cumsum(copies) - copies, copies)
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for at in range(0, len(row), 8192):
-                some = row[at:at + 8192]
-                yield part[at:at + 8192], cell[at:at + 8192], ids[some], _lists(vectors[some], pa.float64())
+                some = pa.array(row[at:at + 8192])
+                yield part[at:at + 8192], cell[at:at + 8192], batch.column(0).take(some), batch.column(1).take(some)
 
-    sent = map_batches(asked.select("first", "vector"), send, "part int, cell int, id long, vector array<double>")
+    sent = map_batches(asked.select("first", "vector"), send, f"part int, cell int, id long, vector {kind}")
     cell = F.pmod(F.xxhash64("id"), F.element_at(F.lit(blocks), F.col("part") + 1)).cast("int")
     dealt = placed.select("part", cell.alias("cell"), F.lit(False).alias("asks"), "id", "vector").union(
         sent.select("part", "cell", F.lit(True), "id", "vector"))

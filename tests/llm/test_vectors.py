@@ -59,7 +59,7 @@ def test_every_neighbour_is_found_where_one_partition_holds_all(spark):
 def test_partitions_find_nearly_all_neighbours_in_blocks(spark):
     vectors = clustered(4000)
     rows = table(spark, vectors)
-    found = found_neighbours(nearest_neighbours(rows, F.col("vec_id") % 20 == 0, part_rows=400, block_rows=150))
+    found = found_neighbours(nearest_neighbours(rows, F.col("vec_id") % 20 == 0, parts=10, block_rows=150))
     assert set(found) == set(range(0, 4000, 20))
     hits = sum(len({i for i, _ in got} & {i for i, _ in true_neighbours(vectors, query, 20)})
                for query, got in found.items())
