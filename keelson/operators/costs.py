@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import field, is_falsy, number_value, relation_id
 
 
-def standard_prices(products: DataFrame, v: str = "v") -> DataFrame:
-    """Every product record: ``(seq, id, standard_price)``; falsy price is 0.0."""
+def standard_prices(products: DataFrame, v: str = "v", keep: Sequence[str] = ()) -> DataFrame:
+    """Every product record: ``(seq, kept columns, id, standard_price)``.
+
+    A falsy price is 0.0; one that can't be read as a number is null.
+    """
     r = F.col(v)
     return products.select(
-        "seq",
+        "seq", *keep,
         F.try_variant_get(r, "$.id", "long").alias("id"),
         number_value(field(r, "standard_price")).alias("standard_price"),
     )

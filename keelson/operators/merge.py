@@ -1,7 +1,7 @@
 """Keyed upsert of a source into a current-state table, without MERGE.
 
-Parquet tables have no MERGE, so an upsert is one full outer join of the
-stored table with the source's winners per key: matched keys take the source
+Parquet tables have no MERGE, so an upsert is an outer join of the stored
+table with the source's winners per key: matched keys take the source
 values, new keys are inserted, keys only in the table are kept unchanged.
 Nothing is deleted. Both sides hold each key once, so the join has no hot
 key whatever the source's skew.
@@ -51,13 +51,15 @@ def upsert(
     run_ts: datetime,
     identity: str | None = None,
     audit: str = "synced_at",
+    start_after: int | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``; returns the new table.
 
     Per key the source row with the highest ``seq`` wins, whatever its write
     date. Matched and inserted rows get ``audit = run_ts``; retained rows keep
     theirs. With ``identity``, stored keys keep their id and new keys get
-    dense ids after the stored maximum, in ascending key order.
+    dense ids in ascending key order, after ``start_after`` or, when that is None,
+    after the stored maximum.
     """
     stamp = run_time_literal(run_ts)
     winners = latest_per_key(source.select(key, "seq", *data_columns), key).drop("seq")
@@ -66,12 +68,13 @@ def upsert(
     if target is None:
         rows = winners.withColumn(audit, stamp)
         if identity:
-            rows = assign_identity(rows, key, 0, identity)
+            rows = assign_identity(rows, key, start_after or 0, identity)
         return rows.select(*out_columns)
 
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns])
     s = winners.select(*[F.col(c).alias(f"_s_{c}") for c in winners.columns])
-    joined = t.join(s, F.col(f"_t_{key}") == F.col(f"_s_{key}"), "full_outer")
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns])
+    # With identities, new keys are found and numbered apart, so that the join runs once.
+    joined = t.join(s, F.col(f"_t_{key}") == F.col(f"_s_{key}"), "left" if identity else "full_outer")
     in_source = F.col(f"_s_{key}").isNotNull()
     merged = joined.select(
         *([F.col(f"_t_{identity}").alias(identity)] if identity else []),
@@ -82,7 +85,7 @@ def upsert(
     )
     if not identity:
         return merged
-    start = target.agg(F.max(identity)).first()[0] or 0
-    old = merged.where(F.col(identity).isNotNull())
-    new = assign_identity(merged.where(F.col(identity).isNull()).drop(identity), key, start, identity)
-    return old.unionByName(new.select(*out_columns)).select(*out_columns)
+    if start_after is None:
+        start_after = target.agg(F.max(identity)).first()[0] or 0
+    new = winners.join(target.select(key), key, "left_anti").withColumn(audit, stamp)
+    return merged.unionByName(assign_identity(new, key, start_after, identity).select(*out_columns))

@@ -14,7 +14,7 @@ from keelson.operators import events as ev
 from keelson.operators.identity import assign_identity
 from keelson.operators.merge import upsert
 from keelson.operators.pickings import DONE_NOTE, latest_pickings, mark_pickings_done as mark_done
-from keelson.plans.sync import ORDERS, REPORT_RUN_TIME, accepted, checked_rows, run_sync_orders
+from keelson.plans.sync import ORDERS, REPORT_RUN_TIME, accepted, checked_rows, sync_table
 from keelson.schemas import ORDER_DATA
 from keelson.session import configure, new_work_dir
 from keelson.sinks.outbox import dry_run_sender
@@ -110,7 +110,7 @@ def stream_notify_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     land = Landing(spark, base_dir)
     warehouse = Warehouse(spark, new_work_dir(spark, "notify"))
-    run_sync_orders(land, warehouse, REPORT_RUN_TIME, "quarantine")
+    sync_table(land, warehouse, ORDERS, REPORT_RUN_TIME, "quarantine")
     job = NotifyJob(spark, f"{warehouse.root}/notify", warehouse.table("sale_order"),
                     land.records("picking_records", dedupe=False))
     job.start(land.path("notify_requests")).awaitTermination()
@@ -204,7 +204,7 @@ def append_error_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_completion_stream(spark: SparkSession, base_dir: str, sender=dry_run_sender):
     land = Landing(spark, base_dir)
     warehouse = Warehouse(spark, new_work_dir(spark, "completion"))
-    run_sync_orders(land, warehouse, REPORT_RUN_TIME, "quarantine")
+    sync_table(land, warehouse, ORDERS, REPORT_RUN_TIME, "quarantine")
     job = CompletionLogJob(spark, f"{warehouse.root}/completion", warehouse.table("sale_order"),
                            sender)
     job.start(land.path("station_logs")).awaitTermination()

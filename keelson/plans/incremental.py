@@ -3,13 +3,13 @@
 Records are parsed once and staged partitioned by ``run_id``, so each run
 reads only its own partition. Run r is merged at its own time (the latest
 ``exported_at`` of the run) into table version r; a committed version marks
-the run finished, so a restarted job skips finished runs and resumes after
-the last one. Runs are few (one per export), so the run list and run times
+the run finished, so a restarted job reads only the records of unfinished runs. Runs are few (one per export), so the run list and run times
 are the only values brought to the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from keelson.operators.constraints import split_rejected
 from keelson.operators.costs import standard_prices
 from keelson.operators.filters import filter_active_orders, filter_internal_stock, text_field
-from keelson.operators.merge import upsert
 from keelson.operators.normalize import lines_checked, orders_checked, quants_checked
 from keelson.schemas import LINE_DATA, ORDER_DATA, STOCK_DATA
 from keelson.session import configure, new_work_dir
@@ -35,70 +34,76 @@ def run_times(land: Landing, table: str) -> list[tuple[int, object]]:
     return sorted((r["run_id"], epoch + timedelta(microseconds=r["t"])) for r in rows.collect())
 
 
-def _accepted(warehouse: Warehouse, checked: DataFrame, table: str, name: str) -> DataFrame:
-    """The records a table can take, staged by run; the others are listed in ``<table>_rejects``."""
-    accepted, rejected = split_rejected(warehouse.stage(checked, name, "run_id"), table)
-    warehouse.table(f"{table}_rejects").write(rejected)
-    return accepted
+class RunSync:
+    """Applies the export runs of one record table to a keyed table, unfinished runs only."""
 
+    def __init__(self, land: Landing, warehouse: Warehouse, records: str, table: str):
+        self.warehouse, self.name = warehouse, table
+        self.table = warehouse.table(table)
+        self.rejects = warehouse.log(f"{table}_run_rejects")
+        done = set(self.table.versions())
+        self.runs = [(run, time) for run, time in run_times(land, records) if run not in done]
 
-def _apply_runs(table: VersionedTable, runs, source_for_run, data, identity=None) -> None:
-    for run_id, run_ts in runs:
-        if table.is_committed(run_id):
-            continue
-        base = table.latest_version(below=run_id)
-        target = None if base is None else table.read(base)
-        merged = upsert(target, source_for_run(run_id), "src_id", data, run_ts, identity)
-        table.write(merged, version=run_id)
+    def pending(self, records: DataFrame) -> DataFrame:
+        """The records of runs that aren't finished."""
+        return records.where(F.col("run_id").isin([run for run, _ in self.runs]))
+
+    def apply(self, checked: DataFrame, data: list[str], identity: str | None = None,
+              prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> VersionedTable:
+        """Merge the checked rows run by run; records that the table can't take are logged.
+
+        ``prepare`` filters and completes the rows of a run by what is known at that run.
+        """
+        if self.runs:
+            staged = self.warehouse.stage(checked, f"{self.name}_runs", "run_id")
+        for run, time in self.runs:
+            rows = staged.where(F.col("run_id") == run)
+            if prepare:
+                rows = self.warehouse.stage(prepare(rows, run), f"{self.name}_run")
+            accepted, rejected = split_rejected(rows, self.name)
+            self.rejects.write(run, rejected)
+            self.table.merge(accepted, "src_id", data, time, identity, version=run)
+        return self.table
 
 
 def sync_order_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the order runs in order to ``sale_order`` (restartable)."""
-    checked = orders_checked(filter_active_orders(land.records("order_records")))
-    staged = _accepted(warehouse, checked, "sale_order", "order_runs")
-    table = warehouse.table("sale_order")
-    _apply_runs(table, run_times(land, "order_records"),
-                lambda r: staged.where(F.col("run_id") == r), ORDER_DATA, "id")
-    return table
+    job = RunSync(land, warehouse, "order_records", "sale_order")
+    records = job.pending(land.records("order_records"))
+    return job.apply(orders_checked(filter_active_orders(records)), ORDER_DATA, "id")
 
 
 def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the line runs in order, with order state and product cost as of each run."""
-    lines = _accepted(warehouse, lines_checked(land.records("order_line_records")),
-                      "sale_order_line", "line_runs")
+    job = RunSync(land, warehouse, "order_line_records", "sale_order_line")
+    if not job.runs:
+        return job.table
     orders = land.records("order_records", dedupe=False)
     states = warehouse.stage(orders.select(
         F.try_variant_get(F.col("v"), "$.id", "long").alias("order_id"), "seq", "run_id",
         text_field(F.col("v"), "state").alias("state")), "order_states")
-    products = land.records("product_records", dedupe=False)
-    prices = warehouse.stage(
-        standard_prices(products).join(products.select("seq", "run_id").distinct(), "seq"),
-        "product_prices")
+    prices = warehouse.stage(standard_prices(land.records("product_records", dedupe=False), keep=["run_id"]),
+                             "product_prices")
 
-    def source(run_id: int) -> DataFrame:
-        known = states.where(F.col("run_id") <= run_id).groupBy("order_id").agg(
+    def as_of(rows: DataFrame, run: int) -> DataFrame:
+        known = states.where(F.col("run_id") <= run).groupBy("order_id").agg(
             F.max_by("state", "seq").alias("state"))
         cancelled = known.where(F.col("state") == "cancel").select("order_id")
-        cost_map = prices.where((F.col("run_id") <= run_id) & F.col("id").isNotNull()).groupBy(
+        cost_map = prices.where((F.col("run_id") <= run) & F.col("id").isNotNull()).groupBy(
             F.col("id").alias("product_id")).agg(F.max_by("standard_price", "seq").alias("_c"))
-        run_lines = lines.where(F.col("run_id") == run_id).join(cancelled, "order_id", "left_anti")
-        costed = run_lines.join(cost_map, "product_id", "left")
+        costed = rows.join(cancelled, "order_id", "left_anti").join(cost_map, "product_id", "left")
         return costed.withColumn("cost", F.coalesce(F.col("_c"), F.lit(0.0))).drop("_c")
 
-    table = warehouse.table("sale_order_line")
-    _apply_runs(table, run_times(land, "order_line_records"), source, LINE_DATA)
-    return table
+    records = job.pending(land.records("order_line_records"))
+    return job.apply(lines_checked(records), LINE_DATA, prepare=as_of)
 
 
 def sync_stock_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the stock runs in order to ``inventory_stock``, replacing quantities."""
-    quants = filter_internal_stock(land.records("quant_records"),
+    job = RunSync(land, warehouse, "quant_records", "inventory_stock")
+    quants = filter_internal_stock(job.pending(land.records("quant_records")),
                                    land.records("location_records", dedupe=False))
-    staged = _accepted(warehouse, quants_checked(quants), "inventory_stock", "stock_runs")
-    table = warehouse.table("inventory_stock")
-    _apply_runs(table, run_times(land, "quant_records"),
-                lambda r: staged.where(F.col("run_id") == r), STOCK_DATA)
-    return table
+    return job.apply(quants_checked(quants), STOCK_DATA)
 
 
 def _run(spark: SparkSession, base_dir: str, job, name: str) -> DataFrame:

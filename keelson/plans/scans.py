@@ -74,7 +74,7 @@ def quant_scan_checked(land: Landing, domain: list | None = None) -> DataFrame:
     return quants.join(internal, quants["location_id"] == internal["inside"], "left_semi")
 
 
-def _first(rows: DataFrame, limit: int) -> DataFrame:
+def first_rows(rows: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows by id; all rows when it is 0."""
     return rows.orderBy("src_id", "seq").limit(limit) if limit else rows
 
@@ -86,7 +86,7 @@ def scan_sale_orders(spark: SparkSession, base_dir: str, domain: list | None = N
     A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
     """
     configure(spark)
-    return _first(parsed_only(order_scan_checked(Landing(spark, base_dir), domain)).select(*ORDER_SCAN), limit)
+    return first_rows(parsed_only(order_scan_checked(Landing(spark, base_dir), domain)).select(*ORDER_SCAN), limit)
 
 
 def scan_order_lines(spark: SparkSession, base_dir: str, domain: list | None = None,
@@ -96,7 +96,7 @@ def scan_order_lines(spark: SparkSession, base_dir: str, domain: list | None = N
     A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
     """
     configure(spark)
-    return _first(parsed_only(line_scan_checked(Landing(spark, base_dir), domain)).select(*LINE_SCAN), limit)
+    return first_rows(parsed_only(line_scan_checked(Landing(spark, base_dir), domain)).select(*LINE_SCAN), limit)
 
 
 def scan_stock_quants(spark: SparkSession, base_dir: str, domain: list | None = None,
@@ -106,7 +106,7 @@ def scan_stock_quants(spark: SparkSession, base_dir: str, domain: list | None =
     A caller's ``domain`` replaces that filter; ``limit`` keeps the first rows by id.
     """
     configure(spark)
-    return _first(parsed_only(quant_scan_checked(Landing(spark, base_dir), domain)).select(*QUANT_SCAN), limit)
+    return first_rows(parsed_only(quant_scan_checked(Landing(spark, base_dir), domain)).select(*QUANT_SCAN), limit)
 
 
 def current_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:

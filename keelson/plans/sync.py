@@ -10,7 +10,7 @@ tables, and merges the accepted ones into a new version of the target table.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from keelson.plans.scans import (
     LINE_SCAN,
     ORDER_SCAN,
     QUANT_SCAN,
+    first_rows,
     line_scan_checked,
     order_scan_checked,
     quant_scan_checked,
@@ -57,9 +58,13 @@ STOCK = TableSpec("inventory_stock", quant_scan_checked, QUANT_SCAN, STOCK_DATA,
 SPECS = {s.table: s for s in (ORDERS, LINES, STOCK)}
 
 
-def checked_rows(land: Landing, spec: TableSpec) -> DataFrame:
-    """Scan rows with ``rejected_columns`` (parse errors and constraint violations)."""
-    checked = spec.scan(land)
+def checked_rows(land: Landing, spec: TableSpec, domain: list | None = None, limit: int = 0) -> DataFrame:
+    """Scan rows with ``rejected_columns`` (parse errors and constraint violations).
+
+    A caller's ``domain`` replaces the model's default filter (``[]`` takes every
+    record); ``limit`` keeps the first rows by id, 0 keeps all.
+    """
+    checked = first_rows(spec.scan(land, domain), limit)
     keep = [c for c in spec.columns + ["run_id", "exported_at", "errors"] if c in checked.columns]
     return with_rejections(checked.select(*keep), spec.table).drop("errors")
 
@@ -82,12 +87,18 @@ def sync_table(
     spec: TableSpec,
     run_ts: datetime | None = None,
     on_error: str = "fail",
+    domain: list | None = None,
+    limit: int = 0,
 ) -> DataFrame:
-    """Sync one table; returns its ``(table, fetched, upserted, rejected)`` row."""
+    """Sync one table; returns its ``(table, fetched, upserted, rejected)`` row.
+
+    ``domain`` and ``limit`` choose the records, as in :func:`checked_rows`. The default
+    filter passes over orders cancelled since the last sync; an empty domain updates them.
+    """
     run_ts = run_ts or now_utc()
     target = warehouse.table(spec.table)
     target.ensure(spec.schema)
-    staged = warehouse.stage(checked_rows(land, spec), spec.table)
+    staged = warehouse.stage(checked_rows(land, spec, domain, limit), spec.table)
     bad = rejected(staged)
     if on_error == "fail" and not bad.isEmpty():
         raise RejectedRecords(f"{spec.table}: records fail parsing or constraints")
@@ -95,8 +106,7 @@ def sync_table(
         bad.select("seq", "src_id", F.col("rejected_columns").alias("columns")))
     source = accepted(staged)
     if not source.isEmpty():
-        merged = upsert(target.read(), source, "src_id", spec.data, run_ts, spec.identity)
-        target.write(merged)
+        target.merge(source, "src_id", spec.data, run_ts, spec.identity)
     return staged.agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count(F.when(F.size("rejected_columns") == 0, 1)).alias("upserted"),
@@ -104,16 +114,18 @@ def sync_table(
     ).select(F.lit(spec.table).alias("table"), "fetched", "upserted", "rejected")
 
 
-def run_sync_orders(land: Landing, warehouse: Warehouse, run_ts=None, on_error="fail") -> DataFrame:
+def run_sync_orders(land: Landing, warehouse: Warehouse, run_ts=None, on_error="fail",
+                    order_domain: list | None = None, line_domain: list | None = None,
+                    limit: int = 0) -> DataFrame:
     """Orders, then lines; each table commits on its own (no atomicity across them)."""
-    orders = sync_table(land, warehouse, ORDERS, run_ts, on_error)
-    lines = sync_table(land, warehouse, LINES, run_ts, on_error)
+    orders = sync_table(land, warehouse, ORDERS, run_ts, on_error, order_domain, limit)
+    lines = sync_table(land, warehouse, LINES, run_ts, on_error, line_domain, limit)
     return orders.unionByName(lines)
 
 
 def run_sync_inventory(land: Landing, warehouse: Warehouse, run_ts=None,
-                       on_error="fail") -> DataFrame:
-    return sync_table(land, warehouse, STOCK, run_ts, on_error)
+                       on_error="fail", domain: list | None = None, limit: int = 0) -> DataFrame:
+    return sync_table(land, warehouse, STOCK, run_ts, on_error, domain, limit)
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -159,6 +171,25 @@ def upsert_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return synced_table(spark, base_dir, STOCK)
 
 
+def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns and row counts of all stored tables, of which only sale_order existed before."""
+    configure(spark)
+    warehouse = _warehouse(spark, "ensure-tables")
+    sync_table(Landing(spark, base_dir), warehouse, ORDERS, REPORT_RUN_TIME, "quarantine")
+    warehouse.ensure_tables()
+    warehouse.ensure_tables()
+    return warehouse.describe()
+
+
+def resync_cancelled_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """sale_order after a default sync and a second one that takes cancelled orders too."""
+    configure(spark)
+    land, warehouse = Landing(spark, base_dir), _warehouse(spark, "resync")
+    sync_table(land, warehouse, ORDERS, REPORT_RUN_TIME, "quarantine")
+    sync_table(land, warehouse, ORDERS, REPORT_RUN_TIME + timedelta(days=1), "quarantine", domain=[])
+    return warehouse.read("sale_order")
+
+
 # -- checks and two-sync reports ---------------------------------------------
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ ORDER_DATA = [f.name for f in SALE_ORDER.fields][2:-1]
 LINE_DATA = [f.name for f in SALE_ORDER_LINE.fields][1:-1]
 STOCK_DATA = [f.name for f in INVENTORY_STOCK.fields][1:-1]
 
+# The stored tables; jobs create the missing ones before they write.
 TABLES = {
     "sale_order": SALE_ORDER,
     "sale_order_line": SALE_ORDER_LINE,
@@ -64,3 +65,6 @@ TABLES = {
     "db_truck": DB_TRUCK,
     "webhook_error_log": WEBHOOK_ERROR_LOG,
 }
+
+# Of these, the append-only logs; the others are keyed tables.
+LOGS = ("db_truck", "webhook_error_log")

@@ -6,41 +6,58 @@ takes the highest version that carries Spark's ``_SUCCESS`` marker. The
 previous version stays readable until the new one is committed. Writers never
 delete: an unfinished attempt is simply ignored, and a retried write goes to
 a folder of its own. This assumes one writer per table, as a sync job is.
+
+A merge writes only what it changes. Rows lie in buckets of neighbouring keys,
+one sub-folder each. The new version's folder holds the buckets that the
+merge touched, and a small file that says in which earlier folders the others
+lie. Keys are 32-bit numbers, so a table has at most ``2**(32 - BUCKET_BITS)``
+buckets however many rows it holds, and a bucket at most ``2**BUCKET_BITS`` rows.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.operators.merge import upsert
+from keelson.sinks.files import Folder
+
+BUCKET_BITS = 20
+
+# What a merged version says of itself: its schema and the buckets of earlier versions.
+_LAYOUT = "_LAYOUT"
+_LAST_ID = "_LAST_ID_"
+_BUCKET = "bucket="
+
+
+@dataclass
+class Layout:
+    """Where the rows of a version lie: the folder of each bucket, or one folder for all."""
+
+    schema: StructType | None = None
+    buckets: dict[int, str] = field(default_factory=dict)
+    whole: str | None = None
+    last_id: int | None = None
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_bits: int = BUCKET_BITS):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    # -- file system access -------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jvm, path.getFileSystem(conf)
+        self.bucket_bits = bucket_bits
+        self._folder = Folder(spark, self.root)
 
     def _committed(self) -> dict[int, str]:
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return {}
         found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
+        for name in self._folder.names():
             head = name.split("-", 1)[0]
-            if not status.isDirectory() or not head.isdigit():
-                continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if head.isdigit() and "_SUCCESS" in self._folder.names(name):
                 version = int(head)
                 if version not in found or name < found[version]:
                     found[version] = name
@@ -60,25 +77,93 @@ class VersionedTable:
     def path_of(self, version: int) -> str:
         return f"{self.root}/{self._committed()[version]}"
 
+    def _layout(self, folder: str) -> Layout:
+        names = self._folder.names(folder)
+        if _LAYOUT not in names:
+            return Layout(whole=folder)
+        told = json.loads(self._folder.read_text(f"{folder}/{_LAYOUT}"))
+        buckets = {int(bucket): name for bucket, name in told["buckets"].items()}
+        buckets |= {int(name[len(_BUCKET):]): folder for name in names if name.startswith(_BUCKET)}
+        last = [int(name[len(_LAST_ID):]) for name in names if name.startswith(_LAST_ID)]
+        return Layout(StructType.fromJson(told["schema"]), buckets, last_id=last[0] if last else None)
+
+    def _rows(self, layout: Layout, only: set[int] | None = None) -> DataFrame:
+        if layout.whole:
+            return self.spark.read.parquet(f"{self.root}/{layout.whole}")
+        paths = [f"{self.root}/{name}/{_BUCKET}{bucket}" for bucket, name in sorted(layout.buckets.items())
+                 if only is None or bucket in only]
+        if not paths:
+            return self.spark.createDataFrame([], layout.schema)
+        return self.spark.read.schema(layout.schema).parquet(*paths)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given (or newest) committed version, or None when there is none."""
         committed = self._committed()
         if not committed:
             return None
-        version = max(committed) if version is None else version
-        return self.spark.read.parquet(f"{self.root}/{committed[version]}")
+        return self._rows(self._layout(committed[max(committed) if version is None else version]))
 
     # -- writing --------------------------------------------------------------
-    def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version (next after the newest by default)."""
+    def _new_folder(self, version: int | None) -> tuple[int, str]:
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        folder = f"{self.root}/{version:010d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
+        return version, f"{version:010d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as a new version (next after the newest by default)."""
+        version, folder = self._new_folder(version)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return version
+
+    def ensure(self, schema: StructType) -> bool:
+        """Create the table without rows if it has no version yet; True when created."""
+        if self.latest_version() is not None:
+            return False
+        self._write_buckets(self.spark.createDataFrame([], schema), Layout(), None, 0)
+        return True
+
+    def _write_buckets(self, rows: DataFrame, kept: Layout, key: str | None, version: int | None) -> tuple[int, str]:
+        version, folder = self._new_folder(version)
+        # Written before the rows: Spark's marker, which commits the version, comes last.
+        self._folder.write_text(f"{folder}/{_LAYOUT}", json.dumps(
+            {"schema": rows.schema.jsonValue(), "buckets": kept.buckets}))
+        bucket = F.shiftright(key, self.bucket_bits) if key else F.lit(0)
+        # One file for a bucket, or several for a large one, however many tasks hold its rows.
+        dealt = rows.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+        dealt.write.mode("append").partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        return version, folder
+
+    def merge(self, source: DataFrame, key: str, data_columns: list[str], run_ts: datetime,
+              identity: str | None = None, version: int | None = None) -> int:
+        """Upsert ``source`` by ``key`` as a new version that rewrites only the touched buckets.
+
+        The rules are those of :func:`keelson.operators.merge.upsert`. Returns the version.
+        """
+        committed = self._committed()
+        below = [v for v in committed if version is None or v < version]
+        base = self._layout(committed[max(below)]) if below else Layout()
+        last_id = 0
+        if base.whole:
+            # Written as one folder: every row moves to its bucket.
+            target, kept = self._rows(base), Layout()
+        else:
+            touched = {row[0] for row in source.select(F.shiftright(key, self.bucket_bits)).distinct().collect()}
+            target = self._rows(base, touched) if touched & base.buckets.keys() else None
+            kept = Layout(buckets={bucket: name for bucket, name in base.buckets.items() if bucket not in touched})
+        if identity and below:
+            last_id = self._last_id(base, identity)
+        merged = upsert(target, source, key, data_columns, run_ts, identity, start_after=last_id)
+        version, folder = self._write_buckets(merged, kept, key, version)
+        if identity:
+            layout = self._layout(folder)
+            own = Layout(layout.schema, {bucket: name for bucket, name in layout.buckets.items() if name == folder})
+            newest = self._rows(own).agg(F.max(identity)).first()[0] or 0
+            self._folder.write_text(f"{folder}/{_LAST_ID}{max(newest, last_id)}")
         return version
 
-    def ensure(self, schema: StructType) -> None:
-        """Create the table as an empty version 0 if it has no version yet."""
-        if self.latest_version() is None:
-            self.write(self.spark.createDataFrame([], schema), version=0)
+    def _last_id(self, layout: Layout, identity: str) -> int:
+        """The highest identity given so far; read from the rows if no marker tells it."""
+        if layout.last_id is not None:
+            return layout.last_id
+        return self._rows(layout).agg(F.max(identity)).first()[0] or 0

@@ -65,7 +65,7 @@ def assert_all_accounted_for(land, rejects):
 def test_run_by_run_sync_lists_rejected_records(spark, small, scratch):
     warehouse = Warehouse(spark, scratch)
     sync_order_runs(Landing(spark, small), warehouse)
-    assert_all_accounted_for(Landing(spark, small), warehouse.table("sale_order_rejects").read())
+    assert_all_accounted_for(Landing(spark, small), warehouse.log("sale_order_run_rejects").read())
 
 
 def test_batches_without_rows_carry_the_last_id_forward(spark, scratch):
@@ -73,6 +73,6 @@ def test_batches_without_rows_carry_the_last_id_forward(spark, scratch):
     log.write(0, spark.range(1, 8), id_col="id")
     for batch in (1, 2):
         log.write(batch, spark.range(0), id_col="id")
-    assert {last for _, last in log._committed().values()} == {7}
+    assert {batch.last_id for batch in log._committed().values()} == {7}
     assert log.last_id_before(3) == 7
     assert log.last_id_before(0) == 0
