@@ -119,19 +119,19 @@ def relay_webhook_events(requests: DataFrame) -> DataFrame:
     return rows.select("seq", payload.alias("payload"))
 
 
-def name_key(name: Column) -> Column:
-    """Order-name match key: lower case, trailing spaces removed."""
-    return F.rtrim(F.lower(name))
+def name_key(name: Column, exact: bool = False) -> Column:
+    """Order-name match key: lower case, trailing spaces removed; the name itself when ``exact``."""
+    return name if exact else F.rtrim(F.lower(name))
 
 
-def orders_by_name(sale_order: DataFrame) -> DataFrame:
+def orders_by_name(sale_order: DataFrame, exact: bool = False) -> DataFrame:
     """One row per name key: the lowest src_id, its picking and the number of orders.
 
     A min aggregate with a map-side partial step, so a name shared by very
     many orders is reduced before the shuffle.
     """
     named = sale_order.where(F.col("name") != "").select(
-        name_key(F.col("name")).alias("name_key"), "src_id", "picking_id"
+        name_key(F.col("name"), exact).alias("name_key"), "src_id", "picking_id"
     )
     return named.groupBy("name_key").agg(
         F.min(F.struct("src_id", "picking_id")).alias("_first"),
@@ -140,9 +140,12 @@ def orders_by_name(sale_order: DataFrame) -> DataFrame:
              F.col("_first.picking_id").alias("picking_id"), "n_orders")
 
 
-def resolve_names(rows: DataFrame, name_col: str, by_name: DataFrame) -> DataFrame:
-    """Left-join rows to the name lookup; adds ``src_id`` and ``picking_id``."""
-    keyed = rows.withColumn("_key", name_key(F.col(name_col)))
+def resolve_names(rows: DataFrame, name_col: str, by_name: DataFrame, exact: bool = False) -> DataFrame:
+    """Left-join rows to the name lookup; adds ``src_id`` and ``picking_id``.
+
+    ``exact`` must be as given to :func:`orders_by_name`.
+    """
+    keyed = rows.withColumn("_key", name_key(F.col(name_col), exact))
     lookup = by_name.select(F.col("name_key").alias("_key"), "src_id", "picking_id")
     return keyed.join(lookup, "_key", "left").drop("_key")
 
@@ -153,16 +156,16 @@ def resolution_status(src_id: Column, picking_id: Column) -> Column:
             .otherwise(F.lit(OK)))
 
 
-def resolve_notify(validated: DataFrame, by_name: DataFrame) -> DataFrame:
-    """Outcome of validated completion requests: ``(seq, order_name, status, picking_id, src_id)``.
+def resolve_notify(validated: DataFrame, by_name: DataFrame, exact: bool = False) -> DataFrame:
+    """Outcome of validated completion requests: ``(seq, order_name, status, picking_id, src_id, received_at)``.
 
     Valid requests are resolved by order name; the first failing rule gives
     the status (invalid_json, missing_fields, not_found, no_picking, ok).
     """
-    resolved = resolve_names(validated, "order_name", by_name)
+    resolved = resolve_names(validated, "order_name", by_name, exact)
     status = F.when(F.col("status") != OK, F.col("status")).otherwise(
         resolution_status(F.col("src_id"), F.col("picking_id")))
-    return resolved.select("seq", "order_name", status.alias("status"), "picking_id", "src_id")
+    return resolved.select("seq", "order_name", status.alias("status"), "picking_id", "src_id", "received_at")
 
 
 def union_completion_feeds(logs: DataFrame, feeds: dict[str, str] | None = None) -> DataFrame:
@@ -181,10 +184,10 @@ def union_completion_feeds(logs: DataFrame, feeds: dict[str, str] | None = None)
 
 
 def resolve_completion_logs(logs: DataFrame, by_name: DataFrame,
-                            feeds: dict[str, str] | None = None) -> DataFrame:
+                            feeds: dict[str, str] | None = None, exact: bool = False) -> DataFrame:
     """Resolve inserted log rows to orders: status, picking id and payload."""
     tagged = union_completion_feeds(logs, feeds)
-    resolved = resolve_names(tagged, "order_id", by_name)
+    resolved = resolve_names(tagged, "order_id", by_name, exact)
     status = resolution_status(F.col("src_id"), F.col("picking_id"))
     route = F.when(status == OK, F.lit("outbox")).otherwise(F.lit("error_log"))
     return resolved.withColumn("status", status).withColumn("route", route).withColumn(

@@ -48,6 +48,13 @@ def order_scan_checked(land: Landing, domain: list | None = None,
     return orders.where(F.col("state") != "cancel")
 
 
+def active_lines_checked(land: Landing) -> DataFrame:
+    """Line records of non-cancelled orders, normalised, without their cost, with parse errors."""
+    lines = one_per_record(lines_checked(land.records("order_line_records", dedupe=False)))
+    cancelled = cancelled_order_ids(land.records("order_records", dedupe=False)).withColumnRenamed("order_id", "gone")
+    return lines.join(cancelled, lines["order_id"] == cancelled["gone"], "left_anti")
+
+
 def line_scan_checked(land: Landing, domain: list | None = None) -> DataFrame:
     """Line records of non-cancelled orders (or those of a caller's domain), normalised and costed, with parse errors."""
     costs = build_cost_map(land.records("product_records", dedupe=False))
@@ -56,10 +63,7 @@ def line_scan_checked(land: Landing, domain: list | None = None) -> DataFrame:
                    "product_id": land.records("product_records", dedupe=False)}
         kept = apply_domain(land.records("order_line_records"), domain, related=related)
         return enrich_line_cost(lines_checked(kept), costs)
-    lines = one_per_record(lines_checked(land.records("order_line_records", dedupe=False)))
-    cancelled = cancelled_order_ids(land.records("order_records", dedupe=False)).withColumnRenamed("order_id", "gone")
-    active = lines.join(cancelled, lines["order_id"] == cancelled["gone"], "left_anti")
-    return enrich_line_cost(active, costs)
+    return enrich_line_cost(active_lines_checked(land), costs)
 
 
 def quant_scan_checked(land: Landing, domain: list | None = None) -> DataFrame:

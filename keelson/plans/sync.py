@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from keelson.operators.constraints import check_constraints as constraint_rows
 from keelson.operators.constraints import with_rejections
+from keelson.operators.latest import latest_per_key
 from keelson.operators.merge import merge_match as classify_keys
 from keelson.operators.merge import now_utc, upsert
 from keelson.plans.scans import (
     LINE_SCAN,
     ORDER_SCAN,
     QUANT_SCAN,
+    active_lines_checked,
     first_rows,
     line_scan_checked,
     order_scan_checked,
@@ -77,6 +79,12 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.size("rejected_columns") > 0)
 
 
+def current_rows(checked: DataFrame, table: str) -> DataFrame:
+    """One row per ``src_id``, with its ``seq``: what a quarantining sync of the checked rows stores."""
+    kept = accepted(with_rejections(checked, table)).drop("errors", "rejected_columns", "run_id", "exported_at")
+    return latest_per_key(kept, "src_id")
+
+
 class RejectedRecords(RuntimeError):
     """Raised by a sync with ``on_error="fail"`` when any record is rejected."""
 
@@ -198,7 +206,9 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     land = Landing(spark, base_dir)
     parts = []
     for spec in SPECS.values():
-        rows = spec.scan(land).where(F.size("errors") == 0)
+        # No rule looks at a line's cost.
+        scanned = active_lines_checked(land) if spec is LINES else spec.scan(land)
+        rows = scanned.where(F.size("errors") == 0)
         parts.append(constraint_rows(rows, spec.table))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

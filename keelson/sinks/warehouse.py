@@ -64,4 +64,4 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
