@@ -1,72 +1,197 @@
-"""Removal of near-duplicate lines by an exact set-similarity join.
+"""Removal of repeated and near-duplicate lines by an exact set-similarity join.
 
-A line's tokens are its distinct runs of five words. A line is removed if an
-earlier line (by document id, then place in the text) has a Jaccard similarity of
-0.8 or more. Lines are judged on the input, not on what is left.
+A line is removed if an earlier line (by document id, then place in the text) has the same
+words, or a Jaccard similarity of 0.8 or more over its distinct runs of five words. Lines
+are judged on the input, not on what is left.
 
-No pair of lines is compared unless it can match:
+1. Lines with the same words are reduced to their first copy. Lines of fewer than five
+   words have no runs, so this is all that can remove them.
+2. Similar lines share most of their runs, so they also share some of those with the
+   smallest hashes. Lines that share too few of these with all others drop out.
+3. The runs of the lines left are counted and ordered by rarity, and only a line's rarest
+   ones are looked up (prefix filter). Line sizes (length filter) and the place of the
+   shared run (positional filter) bound the overlap before any two lines are compared.
+4. Each line is first compared with the first line that holds the same rare run,
+   which settles most members of a large group. Only lines that this leaves open are
+   compared with all others that can match.
 
-- tokens are ordered by rarity, and only a line's rarest tokens are looked up
-  (prefix filter): lines that share none of these can't be similar enough;
-- line sizes (length filter) and the places of the shared token (positional filter)
-  bound the overlap before any token set is read;
-- every line is first compared with the first line that holds the same rare token,
-  which settles most members of a large group of similar lines. Only lines that
-  this leaves open are compared with all others.
-
-Everything runs on DataFrame functions. Lines of fewer than five words have no
-tokens and stay. Null and empty texts have no lines to remove, documents without an
-id are left as they are, and repeated rows are treated alike.
+Lines without words, null and empty texts have nothing to remove, documents without an id are
+left as they are, and repeated rows are treated alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import remove_staged, staged, tables_of
+from keelson.llm.common import as_bytes, map_batches, map_rows, remove_staged, staged, tables_of, word_hashes
 from keelson.session import new_work_dir
 
 TOKEN_WORDS = 5
 MIN_SIMILARITY = 0.8
-RARITY_BITS = 12
+#: Part of a line's tokens that must be shared among its smallest ones, beyond the one that is certain.
+SURE_SHARE = 0.1
+#: Text split into words at once, which bounds memory.
+SLICE_BYTES = 1 << 20
+#: Bits of a token that order the tokens of a line; the others hold the line's place in its slice.
+TOKEN_BITS = 42
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the five words from each place on, from the words' hashes."""
+    last = len(words) - TOKEN_WORDS + 1
+    if last < 1:
+        return np.zeros(0, np.uint64)
+    found = words[:last] * MIX
+    for k in range(1, TOKEN_WORDS):
+        found ^= found >> np.uint64(31)
+        found = found * MIX + words[k:last + k]
+    found ^= found >> np.uint64(33)
+    return found * MIX
+
+
+def _differing(size: Column | np.ndarray, ceil) -> Column | np.ndarray:
+    """The most tokens of a line that a similar line can lack."""
+    return size - ceil(size * MIN_SIMILARITY - 1e-9)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch of (id, text) in parts of bounded text, or of one document."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        start = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, start + SLICE_BYTES, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
+def _describe(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """``(doc, line, mark, size, token)``: a row per line without a token, and rows of its smallest tokens."""
+    words, counts, docs, places = [], [], [], []
+    for row, text in enumerate(batch.column(1).to_pylist()):
+        for place, line in enumerate(text.split(b"\n")):
+            if found := line.split():
+                words += found
+                counts.append(len(found))
+                docs.append(row)
+                places.append(place)
+    if not words:
+        return
+    hashes, counts = word_hashes(words), np.array(counts)
+    starts = np.cumsum(counts) - counts
+    line = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(hashes)) - starts[line]
+    mixed = (hashes ^ (at.astype(np.uint64) * MIX)) * MIX
+    marks = np.add.reduceat((mixed ^ (mixed >> np.uint64(29))) * MIX, starts)
+    # Equal lines of a slice tell their tokens once.
+    once = np.zeros(len(counts), bool)
+    once[np.unique(marks, return_index=True)[1]] = True
+    runs = run_hashes(hashes)
+    line, at = line[:len(runs)], at[:len(runs)]
+    inside = (at <= counts[line] - TOKEN_WORDS) & once[line]
+    tokens = np.sort((line[inside].astype(np.uint64) << np.uint64(TOKEN_BITS)) | (runs[inside] >> np.uint64(64 - TOKEN_BITS)))
+    tokens = tokens[np.flatnonzero(np.diff(tokens, prepend=~tokens[:1]))]
+    line = (tokens >> np.uint64(TOKEN_BITS)).astype(np.int64)
+    sizes = np.bincount(line, minlength=len(counts))
+    kept = np.arange(len(tokens)) - (np.cumsum(sizes) - sizes)[line] < (
+        _differing(sizes, np.ceil) + np.ceil(sizes * SURE_SHARE))[line]
+    ids = batch.column(0)
+    yield (ids.take(pa.array(docs)), places, marks.view(np.int64), sizes.astype(np.int32), pa.nulls(len(counts), pa.int64()))
+    line, tokens = line[kept], tokens[kept] & np.uint64((1 << TOKEN_BITS) - 1)
+    none = len(line)
+    yield (pa.nulls(none, ids.type), pa.nulls(none, pa.int32()), marks.view(np.int64)[line], pa.nulls(none, pa.int32()),
+           tokens.view(np.int64))
+
+
+def describe_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Lines of all documents that have an id, and their smallest tokens; see :func:`_describe`."""
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), as_bytes(text_col).alias("data"))
+    kind = texts.schema["doc"].dataType.simpleString()
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for part in _slices(batch):
+                yield from _describe(part)
+
+    return map_batches(texts, rows, f"doc {kind}, line int, mark long, size int, token long")
+
+
+def sharing_lines(tokens: DataFrame) -> DataFrame:
+    """``(mark, shared)``: how many of a line's smallest tokens a line with other words has too.
 
+    Tokens are dealt in ranges of (token, mark), so one that very many lines share spreads over
+    many tasks. A token at the edge of a task counts as shared.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        # The last row so far, and whether it is told already.
+        last, told = None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            token, mark = (column.to_numpy() for column in batch.columns)
+            if last is not None:
+                token, mark = np.append(last[0], token), np.append(last[1], mark)
+            new = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (mark[1:] != mark[:-1])))
+            token, mark = token[new], mark[new]
+            shared = np.zeros(len(token), bool)
+            same = token[1:] == token[:-1]
+            shared[1:] |= same
+            shared[:-1] |= same
+            if last is None:
+                shared[0] = True
+            done = bool(shared[-1]) or (len(token) == 1 and told)
+            if told:
+                shared[0] = False
+            yield (mark[shared],)
+            last, told = (token[-1], mark[-1]), done
+        if last is not None and not told:
+            yield (np.array([last[1]]),)
 
-def _hashes(line: Column) -> Column:
-    words = F.array_remove(F.split(F.translate(line, "\t\r\x0b\x0c", "    "), " "), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    dealt = tokens.select("token", "mark").repartitionByRange("token", "mark").sortWithinPartitions("token", "mark")
+    return map_batches(dealt, rows, "mark long").groupBy("mark").agg(F.count(F.lit(1)).alias("shared"))
 
 
-def line_tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, line, tokens)`` of all lines of five words or more; tokens are 64-bit hashes."""
-    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(
-        F.split(text_col, "\n")).alias("line", "text"))
-    hashed = lines.select("doc", "line", _hashes(F.col("text")).alias("w")).where(F.size("w") >= TOKEN_WORDS)
-    runs = F.transform(F.sequence(F.lit(0), F.size("w") - TOKEN_WORDS),
-                       lambda i: F.xxhash64(*[F.col("w")[i + k] for k in range(TOKEN_WORDS)]))
-    return hashed.select("doc", "line", F.array_distinct(runs).alias("tokens"))
+def token_sets(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc, line, tokens)`` of the given lines ``(doc, line)``; tokens are distinct 64-bit hashes."""
+    wanted = lines.groupBy("doc").agg(F.collect_list("line").alias("lines"))
+    texts = docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("data"))
+    kind = texts.schema["id"].dataType.simpleString()
 
+    def rows(found: Iterator[tuple]) -> Iterator[tuple]:
+        for doc, text, places in found:
+            split = text.split(b"\n")
+            for place in places:
+                # Rows that repeat an id may have shorter texts.
+                words = split[place].split() if place < len(split) else []
+                if len(words) >= TOKEN_WORDS:
+                    yield doc, place, np.unique(run_hashes(word_hashes(words))).view(np.int64)
 
-def rarity(tokens: DataFrame) -> Column:
-    """How often the tokens of each slot occur, as an array of a fixed number of slots."""
-    counts = np.zeros(1 << RARITY_BITS, np.int32)
-    for row in tokens.select(F.explode("tokens").alias("token")).groupBy(
-            F.shiftrightunsigned("token", 64 - RARITY_BITS).cast("int").alias("slot")).count().collect():
-        counts[row["slot"]] = min(row["count"], 2**31 - 1)
-    return F.lit(counts)
+    return map_rows(texts.join(wanted, texts["id"] == wanted["doc"]).select("id", "data", "lines"), rows,
+                    f"doc {kind}, line int, tokens array<long>", out_rows=1024)
 
 
-def rare_tokens(tokens: DataFrame, counts: Column) -> DataFrame:
-    """``(token, doc, line, place, size)``: the rarest tokens of each line, as many as the prefix filter needs."""
-    # Count in the high half, half of the token in the low half: sorting orders by rarity.
-    # Lines that share only such a half are told apart when their whole tokens are compared.
-    ranked = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(
-        counts[F.shiftrightunsigned(t, 64 - RARITY_BITS).cast("int")].cast("long"), 32).bitwiseOR(t.bitwiseAND(F.lit(0xFFFFFFFF)))))
-    size = F.size("tokens")
-    needed = size - F.ceil(size * MIN_SIMILARITY - 1e-9).cast("int") + 1
-    return tokens.select("doc", "line", size.alias("size"), F.posexplode(F.slice(ranked, F.lit(1), needed)).alias(
-        "place", "token"))
+def rare_tokens(sets: DataFrame) -> DataFrame:
+    """``(token, doc, line, place, size)``: the rarest tokens of each line, as many as the prefix filter needs.
+
+    Tokens that occur once come first in the order. They match nothing and are left out.
+    """
+    each = sets.select("doc", "line", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").count().where("count > 1").withColumnRenamed("token", "again")
+    ranked = each.join(counts, each["token"] == counts["again"]).groupBy("doc", "line").agg(
+        F.max("size").alias("size"), F.sort_array(F.collect_set(F.struct("count", "token"))).alias("repeated"))
+    single = F.col("size") - F.size("repeated")
+    needed = _differing(F.col("size"), F.ceil).cast("int") + 1 - single
+    return ranked.where(needed > 0).select(
+        "doc", "line", "size", single.alias("single"), F.posexplode(F.slice("repeated", F.lit(1), needed)).alias("at", "x")).select(
+        F.col("x.token").alias("token"), "doc", "line", (F.col("single") + F.col("at")).alias("place"), "size")
 
 
 def _can_match(a: DataFrame, b: DataFrame) -> Column:
@@ -99,21 +224,14 @@ def _matched(later: DataFrame, earlier: DataFrame, sets: DataFrame) -> DataFrame
     return equal.union(similar).distinct().toDF("doc", "line")
 
 
-def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc, line)`` of every line that has a similar earlier line; lines count from 0."""
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "line-tokens")
-    found = line_tokens(docs, id_col, text_col)
-    found.write.parquet(path)
-    tokens = spark.read.schema(found.schema).parquet(path)
-    rare = rare_tokens(tokens, rarity(tokens))
+def similar_lines(sets: DataFrame) -> DataFrame:
+    """``(doc, line)`` of the lines ``(doc, line, tokens)`` that have a similar earlier one."""
+    rare = staged(rare_tokens(sets), "rare-tokens")
     repeated = rare.groupBy("token").count().where("count > 1").select(F.col("token").alias("again"))
     shared = staged(rare.join(repeated, rare["token"] == repeated["again"]).drop("again"), "shared-tokens")
     lines = shared.select("doc", "line").distinct()
-    sets = staged(tokens.join(lines, ["doc", "line"]).dropDuplicates(["doc", "line"]).withColumn(
+    sets = staged(sets.join(lines, ["doc", "line"]).dropDuplicates(["doc", "line"]).withColumn(
         "mark", F.xxhash64(F.sort_array("tokens"))), "line-sets")
-    # The largest table of the job; from here on only lines that may match are read.
-    remove_staged(spark, path)
     first = shared.groupBy("token").agg(F.min(F.struct("doc", "line", "place", "size")).alias("first")).select(
         "token", "first.*")
     settled = staged(_matched(shared, first, sets), "settled-lines")
@@ -121,13 +239,43 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return settled.union(_matched(open_lines, shared, sets))
 
 
+def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc, line)`` of every line that repeats or resembles an earlier line; lines count from 0."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "lines")
+    found = describe_lines(docs, id_col, text_col)
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    lines = found.where("token IS NULL").select("doc", "line", "mark", "size")
+    heads = staged(lines.groupBy("mark").agg(F.min(F.struct("doc", "line")).alias("head"), F.max("size").alias("size")),
+                   "first-lines")
+    copies = staged(lines.join(heads.select("mark", "head"), "mark").where(
+        F.struct("doc", "line") != F.col("head")).select("doc", "line"), "repeated-lines")
+    # Of two similar lines, each has this many of the other's tokens among its smallest; one
+    # less allows for two tokens that agree in the bits compared.
+    sure = F.greatest(F.lit(1), F.ceil(F.ceil(F.col("size") * MIN_SIMILARITY - 1e-9) * SURE_SHARE) - 1)
+    sharing = sharing_lines(found.where("token IS NOT NULL"))
+    chosen = staged(heads.join(sharing, "mark").where(F.col("shared") >= sure).select("head.*"), "sharing-lines")
+    # The largest table of the job; from here on only lines that may match are read.
+    remove_staged(spark, path)
+    return copies.union(similar_lines(staged(token_sets(docs, chosen, id_col, text_col), "token-sets")))
+
+
+def without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    """Each text without the lines at the given places; null where no places are given."""
+    def left(text: str, gone: list[int]) -> str:
+        dropped = set(gone)
+        return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped)
+
+    return pd.Series([None if gone is None else left(text, gone) for text, gone in zip(texts, lines, strict=True)], dtype=object)
+
+
 def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with similar later lines taken out of the text; all rows and columns stay."""
+    """``docs`` with repeated and similar later lines taken out of the text; all rows and columns stay."""
     found = duplicate_lines(docs, id_col, text_col).groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    kept = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, i: ~F.array_contains(found["lines"], i)), "\n")
+    kept = F.pandas_udf(without_lines, "string")(F.when(found["lines"].isNotNull(), docs[text_col]), found["lines"])
     return docs.join(found, docs[id_col] == found["doc"], "left").select(*[
-        (F.when(found["lines"].isNull(), docs[name]).otherwise(kept) if name == text_col else docs[name]).alias(name)
-        for name in docs.columns])
+        (F.coalesce(kept, docs[name]) if name == text_col else docs[name]).alias(name) for name in docs.columns])
 
 
 def line_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -155,26 +155,49 @@ def test_merge_of_sorted_runs():
     assert merged == sorted(string for run in runs for string, _ in run)
 
 
+def later_lines(rows):
+    """Places of lines with the words of an earlier line, or 0.8 of its runs of five words, pair by pair."""
+    seen, found = [], set()
+    for doc, text in sorted(row for row in rows if row[0] is not None and row[1]):
+        for at, line in enumerate(text.split("\n")):
+            words = tuple(line.split())
+            if words:
+                own = {words[i:i + 5] for i in range(len(words) - 4)}
+                if any(words == other or own and len(own & runs) >= 0.8 * len(own | runs) for other, runs in seen):
+                    found.add((doc, at))
+                seen.append((words, own))
+    return found
+
+
 def test_similar_lines(spark, empty):
     lines = [prose(i, 20) for i in range(8)]
     near = lines[0].rsplit(" ", 1)[0] + " changed"
-    rows = [(1, "\n".join(lines[:4])), (2, "\n".join([near, "short line", lines[5]])), (3, f"short line\n{lines[5]}\n"),
+    rows = [(1, "\n".join(lines[:4])), (2, "\n".join([near, "short line", lines[5]])), (3, f"short  line\n{lines[5]}\nlast\n"),
             (4, None), (5, ""), (None, lines[1])]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lines", F.lit("clash"))
-    tokens = []
-    for doc, text in rows[:3]:
-        for at, line in enumerate(text.split("\n")):
-            words = line.split()
-            if len(words) >= 5:
-                tokens.append(((doc, at), {tuple(words[i:i + 5]) for i in range(len(words) - 4)}))
-    expected = {key for k, (key, own) in enumerate(tokens)
-                if any(len(own & other) >= 0.8 * len(own | other) for _, other in tokens[:k])}
-    assert {(r.doc, r.line) for r in line_dedup.duplicate_lines(frame).collect()} == expected and expected
+    assert {(r.doc, r.line) for r in line_dedup.duplicate_lines(frame).collect()} == later_lines(rows) == {(2, 0), (3, 0), (3, 1)}
     cleaned = {r.doc_id: r.text for r in line_dedup.drop_duplicate_lines(frame).collect()}
-    assert cleaned[3] == "short line\n" and cleaned[4] is None and cleaned[None] == lines[1]
+    assert cleaned[3] == "last\n" and cleaned[4] is None and cleaned[5] == "" and cleaned[None] == lines[1]
     assert line_dedup.duplicate_lines(empty).count() == 0
 
 
+def test_similar_lines_among_many_with_a_frequent_run(spark):
+    rng, common = random.Random(3), "one run of words that very many lines hold"
+    lines = [prose(i, rng.randint(1, 60)) for i in range(300)]
+    for i in range(700):
+        words = lines[rng.randrange(300 + i)].split()
+        for _ in range(rng.choice([0, 1, 1, 2, 4])):
+            words[rng.randrange(len(words))] = f"w{i}"
+        lines.append(" ".join(words) if i % 3 else " ".join(words[:20] + [common] + words[20:]))
+    rng.shuffle(lines)
+    rows = [(i, "\n".join(lines[10 * i:10 * i + 10])) for i in range(100)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = [(r.doc, r.line) for r in line_dedup.duplicate_lines(frame).collect()]
+    assert set(found) == later_lines(rows)
+    # The comparison is not an empty one.
+    assert len(found) > 100
+
+
 def test_lines_with_equal_short_hashes_stay(spark):
     words = spark.range(400_000).select(F.concat(F.lit("w"), "id").alias("word"))
     pairs = words.groupBy(F.hash("word")).agg(F.sort_array(F.collect_list("word")).alias("same")).where(F.size("same") > 1)
