@@ -179,9 +179,10 @@ def token_sets(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) ->
 
 
 def rare_tokens(sets: DataFrame) -> DataFrame:
-    """``(token, doc, line, place, size)``: the rarest tokens of each line, as many as the prefix filter needs.
+    """``(token, doc, line, before, after, size)``: the rarest tokens of each line, as many as the prefix filter needs.
 
-    Tokens that occur once come first in the order. They match nothing and are left out.
+    Tokens that occur once come first in the order. They match nothing and are left out, so
+    ``before`` counts only tokens that another line can share; ``after`` counts the token and all later ones.
     """
     each = sets.select("doc", "line", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     counts = each.groupBy("token").count().where("count > 1").withColumnRenamed("token", "again")
@@ -191,13 +192,14 @@ def rare_tokens(sets: DataFrame) -> DataFrame:
     needed = _differing(F.col("size"), F.ceil).cast("int") + 1 - single
     return ranked.where(needed > 0).select(
         "doc", "line", "size", single.alias("single"), F.posexplode(F.slice("repeated", F.lit(1), needed)).alias("at", "x")).select(
-        F.col("x.token").alias("token"), "doc", "line", (F.col("single") + F.col("at")).alias("place"), "size")
+        F.col("x.token").alias("token"), "doc", "line", F.col("at").alias("before"),
+        (F.col("size") - F.col("single") - F.col("at")).alias("after"), "size")
 
 
 def _can_match(a: DataFrame, b: DataFrame) -> Column:
     """Whether two lines that share a token can be similar enough, and the second is earlier."""
     least = (a["size"] + b["size"]) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-9
-    most = F.least(a["place"], b["place"]) + F.least(a["size"] - a["place"], b["size"] - b["place"])
+    most = F.least(a["before"], b["before"]) + F.least(a["after"], b["after"])
     earlier = (b["doc"] < a["doc"]) | ((b["doc"] == a["doc"]) & (b["line"] < a["line"]))
     return earlier & (F.least(a["size"], b["size"]) >= F.greatest(a["size"], b["size"]) * MIN_SIMILARITY - 1e-9) & (
         most >= least)
@@ -205,7 +207,7 @@ def _can_match(a: DataFrame, b: DataFrame) -> Column:
 
 def _matched(later: DataFrame, earlier: DataFrame, sets: DataFrame) -> DataFrame:
     """Lines of ``later`` with a similar line in ``earlier``, verified on the whole token sets."""
-    names = ("token", "doc", "line", "place", "size")
+    names = ("token", "doc", "line", "before", "after", "size")
     a = later.select(*(F.col(name).alias(f"a_{name}") for name in names))
     b = earlier.select(*(F.col(name).alias(f"b_{name}") for name in names))
     both = a.join(b, a["a_token"] == b["b_token"])
@@ -232,7 +234,7 @@ def similar_lines(sets: DataFrame) -> DataFrame:
     lines = shared.select("doc", "line").distinct()
     sets = staged(sets.join(lines, ["doc", "line"]).dropDuplicates(["doc", "line"]).withColumn(
         "mark", F.xxhash64(F.sort_array("tokens"))), "line-sets")
-    first = shared.groupBy("token").agg(F.min(F.struct("doc", "line", "place", "size")).alias("first")).select(
+    first = shared.groupBy("token").agg(F.min(F.struct("doc", "line", "before", "after", "size")).alias("first")).select(
         "token", "first.*")
     settled = staged(_matched(shared, first, sets), "settled-lines")
     open_lines = shared.join(settled, ["doc", "line"], "left_anti")
