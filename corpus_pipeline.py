@@ -44,11 +44,14 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, base_dir: st
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One row for each use of a document in a mix with the target weights."""
+    """One row for each use of a document in a mix with the target weights.
+
+    Documents without an id can't be told apart, so all of them are used whenever one is.
+    """
     uses = mixing.mix(docs, mixing.corpus_levels(), mixing.TARGET_WEIGHTS).select(
         F.col("doc_id").alias("used_id"), "epoch").distinct()
     docs = docs.drop("epoch")
-    return docs.join(uses, docs["doc_id"] == uses["used_id"]).select(docs["*"], uses["epoch"])
+    return docs.join(uses, docs["doc_id"].eqNullSafe(uses["used_id"])).select(docs["*"], uses["epoch"])
 
 
 STAGES = [
