@@ -129,11 +129,15 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     if len(labels) < 40 or len(np.unique(labels[held])) < 2:
         held[:] = False
     slots, values = (np.concatenate(x) for x in zip(*rows, strict=True))
+    values = values.astype(np.float32)
     owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x, _ in rows])
     size = 1 << HASH_BITS
-    used = (np.bincount(slots, minlength=2 * size) >= LEAST_DOCS)[slots]
+    enough = np.bincount(slots, minlength=2 * size) >= LEAST_DOCS
+    used = enough[slots]
     slots, values, owner = slots[used], values[used], owner[used]
-    columns, slots = np.unique(slots, return_inverse=True)
+    del used
+    # Numbers the features left from 0, by a table rather than by sorting all entries.
+    columns, slots = np.flatnonzero(enough), (np.cumsum(enough) - 1)[slots]
     learn = ~held[owner]
     seen = [np.bincount(slots[learn], (labels[owner[learn]] == label).astype(float), len(columns)) + 1 for label in (0, 1)]
     # Each feature counts by its log odds between the classes, so that telling words stand out.
@@ -199,7 +203,7 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> d
     made = {}
     for name, at in (("quality", 1), ("toxic", 2)):
         kept = [row for row in sample if row[at] in (0, 1)]
-        made[name] = fit([(np.frombuffer(row[3], np.int32), np.frombuffer(row[4], np.float16).astype(np.float32))
+        made[name] = fit([(np.frombuffer(row[3], np.int32), np.frombuffer(row[4], np.float16))
                            for row in kept], np.array([row[at] for row in kept], float))
     return made
 
