@@ -157,7 +157,9 @@ def resolution_status(src_id: Column, picking_id: Column) -> Column:
 
 
 def resolve_notify(validated: DataFrame, by_name: DataFrame, exact: bool = False) -> DataFrame:
-    """Outcome of validated completion requests: ``(seq, order_name, status, picking_id, src_id, received_at)``.
+    """Outcome of validated completion requests: ``(seq, order_name, status, picking_id, src_id)``.
+
+    ``received_at`` comes along if the requests have it.
 
     Valid requests are resolved by order name; the first failing rule gives
     the status (invalid_json, missing_fields, not_found, no_picking, ok).
@@ -165,7 +167,8 @@ def resolve_notify(validated: DataFrame, by_name: DataFrame, exact: bool = False
     resolved = resolve_names(validated, "order_name", by_name, exact)
     status = F.when(F.col("status") != OK, F.col("status")).otherwise(
         resolution_status(F.col("src_id"), F.col("picking_id")))
-    return resolved.select("seq", "order_name", status.alias("status"), "picking_id", "src_id", "received_at")
+    return resolved.select("seq", "order_name", status.alias("status"), "picking_id", "src_id",
+                           *[name for name in ("received_at",) if name in validated.columns])
 
 
 def union_completion_feeds(logs: DataFrame, feeds: dict[str, str] | None = None) -> DataFrame:
