@@ -15,8 +15,10 @@ about fifty times the text, so only those that can matter take part:
    in fourteen. Which ones these are depends on the string alone, so all copies agree.
    If two neighbours are repeated, so is all the text between them.
 4. Where a neighbour isn't, the strings in the gap are open. If an earlier document
-   holds the anchor of an open string, a second sort takes the strings of that anchor.
-   The first copy of a passage is open throughout, but nothing asks for most of it.
+   holds the anchor of an open string, the strings of that anchor are asked for. The first
+   copy of a passage is open throughout, but nothing asks for most of it.
+5. Hashes of the strings asked for are exchanged in turn, and a second sort takes those
+   that two documents hold.
 
 In each sort a block makes one sorted run of its distinct strings, each with the
 smallest id that holds it. Runs are front-coded, cut at common splitters and merged
@@ -40,7 +42,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import as_bytes, map_rows, staged, tables_of
+from keelson.llm.common import as_bytes, map_rows, shuffles_removed, staged, tables_of
 
 LENGTH = 50
 GRAM = 24
@@ -48,14 +50,15 @@ BLOCK_BYTES = 3 << 20
 #: Strings that choose the splitters between merge tasks.
 SAMPLE = 20_000
 PART = "block long, kind int, part int, data binary"
-TEXTS, ANCHORS, FIRST, ASKED, SECOND = range(5)
-#: What a block tells of an anchor: its low bits, and whether two documents of the block hold it.
+TEXTS, ANCHORS, FIRST, ASKED, SHARED, SECOND = range(6)
+#: What a block tells of an anchor or string: the low bits of its hash, and whether two documents of the block hold it.
 HELD = np.dtype([("low", np.uint32), ("twice", np.bool_)])
-#: Its low bits, the smallest id that holds it, and the largest id with an open string of it.
+#: Of an anchor: its low bits, the smallest id that holds it, and the largest id with an open string of it.
 OPEN = np.dtype([("low", np.uint32), ("least", np.int64), ("most", np.int64)])
 NO_ID = -(1 << 63)
 #: Strings in arrays end in a byte 1, because NumPy ignores zeros at the end.
 STRING = np.dtype(f"S{LENGTH + 1}")
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(data: bytes) -> bytes:
@@ -98,23 +101,37 @@ def texts_of(data: bytes) -> list[tuple[int, np.ndarray]]:
     return [(int(key), text[end - size:end]) for (key, size), end in zip(head.tolist(), ends.tolist(), strict=True)]
 
 
+def _eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on, as numbers."""
+    return np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+
+
 def string_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each string start: the anchor, and whether the anchor lies at either end."""
     if len(text) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
-    mix = np.uint64(0x9E3779B97F4A7C15)
-    # The eight bytes from every place on, as numbers.
-    eight = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,)) * mix
+    eight = _eights(text) * MIX
     eight ^= eight >> np.uint64(31)
-    gram = (eight[:-16] * mix + eight[8:-8]) * mix + eight[16:]
+    gram = (eight[:-16] * MIX + eight[8:-8]) * MIX + eight[16:]
     gram ^= gram >> np.uint64(33)
-    gram *= mix
+    gram *= MIX
     least = gram
     for step in (1, 2, 4, 8, 11):
         least = np.minimum(least[:-step], least[step:])
     return least, (least == gram[:len(least)]) | (least == gram[len(gram) - len(least):])
 
 
+def string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the whole string at each start."""
+    found = np.zeros(len(starts), np.uint64)
+    if len(starts):
+        eight = _eights(text)
+        for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            found = (found ^ eight[starts + offset]) * MIX
+            found ^= found >> np.uint64(32)
+    return found * MIX
+
+
 def _distinct(anchors: np.ndarray) -> np.ndarray:
     """Sorted distinct anchors; neighbours mostly share theirs."""
     return np.unique(anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))])
@@ -154,18 +171,34 @@ def exchange(told: DataFrame, parts: int, form: np.dtype, wanted, name: str) ->
     return staged(map_rows(told.repartition(parts, "part").sortWithinPartitions("part"), meet, PART, out_rows=256), name)
 
 
+def tell_held(block: int, kind: int, parts: int, each: list[np.ndarray]) -> Iterator[tuple]:
+    """Rows that tell the hashes of a block, given the distinct ones of each document."""
+    hashes, counts = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
+    told = np.zeros(len(hashes), HELD)
+    told["twice"] = counts > 1
+    yield from by_part(block, kind, parts, hashes, told)
+
+
+def _in_two_documents(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return (np.diff(np.append(starts, len(rows))) > 1) | np.logical_or.reduceat(rows["twice"], starts)
+
+
 def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
     """For each block, its anchors that occur in two documents or more."""
     def tell(found: Iterator[tuple]) -> Iterator[tuple]:
         for block, _, _, data in found:
-            each = [_distinct(string_anchors(text)[0]) for _, text in texts_of(data)]
-            anchors, counts = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
-            told = np.zeros(len(anchors), HELD)
-            told["twice"] = counts > 1
-            yield from by_part(block, ANCHORS, parts, anchors, told)
+            yield from tell_held(block, ANCHORS, parts, [_distinct(string_anchors(text)[0]) for _, text in texts_of(data)])
+
+    return exchange(map_rows(blocks, tell, PART, out_rows=256), parts, HELD, _in_two_documents, "anchors")
+
+
+def shared_strings(known: list[DataFrame], parts: int) -> DataFrame:
+    """For each block, hashes of the strings asked for that occur in two documents or more."""
+    def tell(block_id: int, block: Block) -> Iterator[tuple]:
+        yield from tell_held(block_id, SHARED, parts, [np.unique(string_hashes(text, starts)) for (_, text), starts in zip(
+            block.texts, block.asked, strict=True)])
 
-    return exchange(map_rows(blocks, tell, PART, out_rows=256), parts, HELD, lambda rows, starts: (
-        np.diff(np.append(starts, len(rows))) > 1) | np.logical_or.reduceat(rows["twice"], starts), "anchors")
+    return exchange(by_block(known, tell, PART), parts, HELD, _in_two_documents, "shared-strings")
 
 
 def asked_anchors(known: list[DataFrame], parts: int) -> DataFrame:
@@ -198,7 +231,7 @@ class Block:
         got = {kind: [(part, data) for _, part, data in group]
                for kind, group in itertools.groupby(rows, key=operator.itemgetter(0))}
         self.texts = texts_of(got[TEXTS][0][1])
-        known = self._anchors(got.get(ANCHORS, []))
+        known = self._hashes(got.get(ANCHORS, []))
         self.ends, self.inner, self.anchors = [], [], []
         for _, text in self.texts:
             anchors, at_end = string_anchors(text)
@@ -209,14 +242,18 @@ class Block:
         self.repeated = [np.zeros(0, np.int64)] * len(self.texts)
         if known_kind >= FIRST:
             self._mark(self.ends, got.get(FIRST, []))
-        asked = self._anchors(got.get(ASKED, []))
+        asked = self._hashes(got.get(ASKED, []))
         self.asked = [inner[_contains(asked, anchors.astype(np.uint32))]
                       for inner, anchors in zip(self.inner, self.anchors, strict=True)]
+        if known_kind >= SHARED:
+            shared = self._hashes(got.get(SHARED, []))
+            self.asked = [starts[_contains(shared, string_hashes(text, starts).astype(np.uint32))]
+                          for (_, text), starts in zip(self.texts, self.asked, strict=True)]
         if known_kind >= SECOND:
             self._mark(self.asked, got.get(SECOND, []))
 
     @staticmethod
-    def _anchors(rows: list[tuple]) -> np.ndarray:
+    def _hashes(rows: list[tuple]) -> np.ndarray:
         return np.unique(np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(data, np.uint32) for _, data in rows)]))
 
     def anchor_ids(self) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
@@ -421,10 +458,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             "data", F.pmod(F.hash(id_col), F.length("data") - LENGTH + 1) + 1, F.lit(LENGTH)).alias("string"))
     strings = sorted({bytes(row["string"]) for row in sample.collect()})
     splitters = sorted({strings[i * len(strings) // parts] for i in range(1, parts)}) if strings else []
-    known = [blocks, shared_anchors(blocks, parts)]
-    known.append(sort_strings(known, FIRST, splitters))
-    known.append(asked_anchors(known, parts))
-    known.append(sort_strings(known, SECOND, splitters))
+    with shuffles_removed(docs.sparkSession):
+        known = [blocks, shared_anchors(blocks, parts)]
+        known.append(sort_strings(known, FIRST, splitters))
+        known.append(asked_anchors(known, parts))
+        known.append(shared_strings(known, parts))
+        known.append(sort_strings(known, SECOND, splitters))
 
     def finish(_: int, block: Block) -> Iterator[tuple]:
         for (key, text), starts in zip(block.texts, block.repeated, strict=True):
