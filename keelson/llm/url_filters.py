@@ -6,11 +6,12 @@ entry, so the entries become validity intervals; an entry with the action
 contain its fetch day.
 
 A pattern is a domain, which covers its subdomains, or a domain and the first
-segment of the path (``example.com/en``). Of the active patterns that cover a
-URL, the longest decides. Nothing active means allowed.
+segments of a path (``example.com/en/news``), which covers all paths below. Of the
+active patterns that cover a URL, the longest decides. Nothing active means allowed.
 
-The verdict depends only on host, first segment and day, so each such place is
-judged once, however many captures it has.
+The verdict depends only on host, path and day, so each such place is judged once,
+however many captures it has. Of a path, only as many segments count as the deepest
+pattern has, so lists of domains alone judge each host once a day.
 
 Null or unreadable URLs and null fetch times are allowed, with no pattern.
 Of entries for one pattern and day, ``block`` wins over ``allow`` over ``remove``.
@@ -35,9 +36,10 @@ def url_host(url: Column) -> Column:
     return F.when((F.length(host) > 0) & (F.length(host) <= 253), host)
 
 
-def url_segment(url: Column) -> Column:
-    """First path segment; empty if the path has none."""
-    return F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\\]*/([^/?#]*)", 1)
+def url_path(url: Column) -> Column:
+    """Lower-case path without query, fragment and slashes at either end; empty if there is none."""
+    path = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\\]*/+([^?#]*)", 1)
+    return F.lower(F.regexp_replace(path, r"/+$", ""))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -55,23 +57,27 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url",
                 fetched_col: str = "fetched_at") -> DataFrame:
     """The captures' columns and a struct ``url_verdict(allowed, pattern, listed_since)``."""
-    place = F.struct(url_host(F.col(url_col)).alias("host"), url_segment(F.col(url_col)).alias("segment"),
-                     F.to_date(fetched_col).alias("day"))
+    listed = validity_intervals(entries)
+    depth = listed.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
+    path = F.substring_index(url_path(F.col(url_col)), "/", depth) if depth else F.lit("")
+    place = F.struct(url_host(F.col(url_col)).alias("host"), path.alias("path"), F.to_date(fetched_col).alias("day"))
     placed = captures.select(F.struct("*").alias("capture"), place.alias("place"))
     places = placed.select("place.*").where("host is not null and day is not null").distinct()
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    patterns = F.when(F.col("segment") == "", domains).otherwise(
-        F.concat(domains, F.transform(domains, lambda d: F.concat(d, F.lit("/"), F.lower("segment")))))
+    segments = F.split("path", "/")
+    # The path's first segments: none, one, two and so on.
+    leading = F.transform(F.sequence(F.lit(0), F.size(segments)), lambda n: F.array_join(F.slice(segments, F.lit(1), n), "/"))
+    patterns = F.flatten(F.transform(domains, lambda d: F.transform(
+        leading, lambda part: F.when(part == "", d).otherwise(F.concat(d, F.lit("/"), part)))))
     keyed = places.withColumn("key", F.explode(F.array_distinct(patterns)))
-    listed = validity_intervals(entries)
     active = keyed.join(listed, (keyed["key"] == listed["pattern"]) & (keyed["day"] >= listed["valid_from"])
                         & (keyed["day"] < listed["valid_to"]))
-    decided = active.groupBy("host", "segment", "day").agg(F.max(F.struct(
+    decided = active.groupBy("host", "path", "day").agg(F.max(F.struct(
         F.length("pattern").alias("size"), "pattern", "action", "valid_from")).alias("rule"))
     at = placed["place"]
-    joined = placed.join(decided, (at["host"] == decided["host"]) & (at["segment"] == decided["segment"])
+    joined = placed.join(decided, (at["host"] == decided["host"]) & (at["path"] == decided["path"])
                          & (at["day"] == decided["day"]), "left")
     return joined.select("capture.*", F.struct(
         F.coalesce(F.col("rule.action") != "block", F.lit(True)).alias("allowed"),

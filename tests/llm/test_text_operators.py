@@ -368,11 +368,15 @@ def test_words_put_in_place_of_others_do_not_hide_an_item(spark):
 
 def test_lists_apply_as_of_the_fetch_day(spark):
     entries = [("example.com", "block", "2024-02-01"), ("example.com", "remove", "2024-03-01"),
-               ("ok.example.com", "allow", "2024-01-01"), ("example.com/en", "block", "2024-01-01"), (None, "block", "2024-01-01")]
+               ("ok.example.com", "allow", "2024-01-01"), ("example.com/en", "block", "2024-01-01"), (None, "block", "2024-01-01"),
+               ("deep.org/a/B/", "block", "2024-01-01"), ("deep.org/a/b/c", "allow", "2024-01-01")]
     captures = [("http://a.example.com/", "2024-01-31", True), ("http://a.example.com:80/", "2024-02-01", False),
                 ("http://ok.example.com/x", "2024-02-02", True), ("http://EXAMPLE.com./en/1", "2024-03-05", False),
                 ("http://a.example.com/", "2024-03-01", True), ("http://notexample.com/", "2024-02-02", True),
-                (None, "2024-02-02", True), ("http://a.example.com/", None, True), ("junk", "2024-02-02", True)]
+                (None, "2024-02-02", True), ("http://a.example.com/", None, True), ("junk", "2024-02-02", True),
+                ("http://deep.org/a", "2024-02-02", True), ("http://deep.org/a/b", "2024-02-02", False),
+                ("http://www.deep.org/A/b/?q=/c", "2024-02-02", False), ("http://deep.org/a/b/x/y", "2024-02-02", False),
+                ("http://deep.org/a/b/c/d", "2024-02-02", True), ("http://deep.org/a/bc", "2024-02-02", True)]
     frame = spark.createDataFrame(captures, "url string, fetched_at string, expected boolean").withColumn(
         "fetched_at", F.to_timestamp("fetched_at")).withColumn("host", F.lit("clash"))
     found = url_filters.filter_urls(frame, spark.createDataFrame(entries, "pattern string, action string, listed_on string"))
