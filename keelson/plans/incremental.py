@@ -9,15 +9,14 @@ are the only values brought to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.constraints import split_rejected
+from keelson.operators.constraints import with_rejections
 from keelson.operators.costs import standard_prices
-from keelson.operators.filters import filter_active_orders, filter_internal_stock, text_field
+from keelson.operators.filters import internal_location_ids, text_field
 from keelson.operators.normalize import lines_checked, orders_checked, quants_checked
 from keelson.schemas import LINE_DATA, ORDER_DATA, STOCK_DATA
 from keelson.session import configure, new_work_dir
@@ -48,29 +47,41 @@ class RunSync:
         """The records of runs that aren't finished."""
         return records.where(F.col("run_id").isin([run for run, _ in self.runs]))
 
-    def apply(self, checked: DataFrame, data: list[str], identity: str | None = None,
-              prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> VersionedTable:
+    def apply(self, checked: DataFrame, data: list[str], identity: str | None = None) -> VersionedTable:
         """Merge the checked rows run by run; records that the table can't take are logged.
 
-        ``prepare`` filters and completes the rows of a run by what is known at that run.
+        A run's version holds only the rows that the run writes, so runs don't rewrite the whole table.
         """
         if self.runs:
-            staged = self.warehouse.stage(checked, f"{self.name}_runs", "run_id")
+            staged = self.warehouse.stage(with_rejections(checked, self.name).drop("errors", "exported_at"),
+                                          f"{self.name}_runs", "run_id")
         for run, time in self.runs:
             rows = staged.where(F.col("run_id") == run)
-            if prepare:
-                rows = self.warehouse.stage(prepare(rows, run), f"{self.name}_run")
-            accepted, rejected = split_rejected(rows, self.name)
-            self.rejects.write(run, rejected)
-            self.table.merge(accepted, "src_id", data, time, identity, version=run)
+            if self.name == "sale_order":
+                # Applied to the staged rows: before, Spark would parse each record once more for it.
+                rows = rows.where(F.col("state") != "cancel")
+            failing = rows.where(F.size("rejected_columns") > 0).dropDuplicates(["seq"])
+            self.rejects.write(run, failing.select("seq", "src_id", F.col("rejected_columns").alias("columns")))
+            self.table.merge_as_changes(rows.where(F.size("rejected_columns") == 0), "src_id", data, time, identity, version=run)
         return self.table
 
 
 def sync_order_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the order runs in order to ``sale_order`` (restartable)."""
     job = RunSync(land, warehouse, "order_records", "sale_order")
-    records = job.pending(land.records("order_records"))
-    return job.apply(orders_checked(filter_active_orders(records)), ORDER_DATA, "id")
+    return job.apply(orders_checked(job.pending(land.records("order_records", dedupe=False))), ORDER_DATA, "id")
+
+
+def known_by_run(records: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, since, until, value)``: the value of each key's highest-seq record, from run ``since`` to before ``until``.
+
+    Records are reduced to one per key and run first, so a key has at most one row for each run.
+    """
+    newest = records.where(F.col(key).isNotNull()).groupBy(key, "run_id").agg(
+        F.max("seq").alias("seq"), F.max_by(value, "seq").alias(value))
+    runs = Window.partitionBy(key).orderBy("run_id")
+    return newest.select(key, F.col("run_id").alias("since"), F.lead("run_id").over(runs).alias("until"),
+                         F.max(F.struct("seq", value)).over(runs)[value].alias(value))
 
 
 def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
@@ -78,32 +89,34 @@ def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     job = RunSync(land, warehouse, "order_line_records", "sale_order_line")
     if not job.runs:
         return job.table
-    orders = land.records("order_records", dedupe=False)
-    states = warehouse.stage(orders.select(
-        F.try_variant_get(F.col("v"), "$.id", "long").alias("order_id"), "seq", "run_id",
-        text_field(F.col("v"), "state").alias("state")), "order_states")
-    prices = warehouse.stage(standard_prices(land.records("product_records", dedupe=False), keep=["run_id"]),
-                             "product_prices")
-
-    def as_of(rows: DataFrame, run: int) -> DataFrame:
-        known = states.where(F.col("run_id") <= run).groupBy("order_id").agg(
-            F.max_by("state", "seq").alias("state"))
-        cancelled = known.where(F.col("state") == "cancel").select("order_id")
-        cost_map = prices.where((F.col("run_id") <= run) & F.col("id").isNotNull()).groupBy(
-            F.col("id").alias("product_id")).agg(F.max_by("standard_price", "seq").alias("_c"))
-        costed = rows.join(cancelled, "order_id", "left_anti").join(cost_map, "product_id", "left")
-        return costed.withColumn("cost", F.coalesce(F.col("_c"), F.lit(0.0))).drop("_c")
-
-    records = job.pending(land.records("order_line_records"))
-    return job.apply(lines_checked(records), LINE_DATA, prepare=as_of)
+    states = land.records("order_records", dedupe=False).select(
+        F.try_variant_get(F.col("v"), "$.id", "long").alias("gone"), "seq", "run_id",
+        text_field(F.col("v"), "state").alias("state"))
+    cancelled = warehouse.stage_small(known_by_run(states, "gone", "state").where(F.col("state") == "cancel").drop("state"),
+                                      "cancelled_orders")
+    prices = standard_prices(land.records("product_records", dedupe=False), keep=["run_id"])
+    costs = warehouse.stage_small(known_by_run(prices, "id", "standard_price").groupBy(F.col("id").alias("priced")).agg(
+        F.collect_list(F.struct("since", "until", "standard_price")).alias("prices")), "product_costs")
+
+    lines = lines_checked(job.pending(land.records("order_line_records", dedupe=False)))
+    run = F.col("run_id")
+    kept = lines.join(cancelled, (F.col("order_id") == F.col("gone")) & (run >= F.col("since"))
+                      & (F.col("until").isNull() | (run < F.col("until"))), "left_anti")
+    costed = kept.join(costs, F.col("product_id") == F.col("priced"), "left")
+    then = F.filter("prices", lambda price: (price["since"] <= run) & (price["until"].isNull() | (run < price["until"])))
+    return job.apply(costed.withColumn("cost", F.coalesce(F.get(then, F.lit(0))["standard_price"], F.lit(0.0))).drop(
+        "priced", "prices"), LINE_DATA)
 
 
 def sync_stock_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     """Apply the stock runs in order to ``inventory_stock``, replacing quantities."""
     job = RunSync(land, warehouse, "quant_records", "inventory_stock")
-    quants = filter_internal_stock(job.pending(land.records("quant_records")),
-                                   land.records("location_records", dedupe=False))
-    return job.apply(quants_checked(quants), STOCK_DATA)
+    if not job.runs:
+        return job.table
+    internal = warehouse.stage_small(internal_location_ids(land.records("location_records", dedupe=False)).select(
+        F.col("location_id").alias("inside")), "internal_locations")
+    quants = quants_checked(job.pending(land.records("quant_records", dedupe=False)))
+    return job.apply(quants.join(internal, F.col("location_id") == F.col("inside"), "left_semi"), STOCK_DATA)
 
 
 def _run(spark: SparkSession, base_dir: str, job, name: str) -> DataFrame:

@@ -12,6 +12,10 @@ one sub-folder each. The new version's folder holds the buckets that the
 merge touched, and a small file that says in which earlier folders the others
 lie. Keys are 32-bit numbers, so a table has at most ``2**(32 - BUCKET_BITS)``
 buckets however many rows it holds, and a bucket at most ``2**BUCKET_BITS`` rows.
+
+A batch that touches most buckets may be stored as changes instead: its folder holds the
+new rows alone, and a reader takes the newest row of each key. So a batch costs as much
+as it changes, however large the table is. The next merge puts changes into buckets.
 """
 
 from __future__ import annotations
@@ -23,9 +27,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from keelson.operators.merge import upsert
+from keelson.operators.identity import assign_identity
+from keelson.operators.latest import latest_per_key
+from keelson.operators.merge import run_time_literal, upsert
 from keelson.sinks.files import Folder
 
 BUCKET_BITS = 20
@@ -35,15 +41,20 @@ _LAYOUT = "_LAYOUT"
 _LAST_ID = "_LAST_ID_"
 _BUCKET = "bucket="
 
+# The version that wrote a row, stored with changes; rows from before them have -1.
+WRITTEN_BY = "_version"
+
 
 @dataclass
 class Layout:
-    """Where the rows of a version lie: the folder of each bucket, or one folder for all."""
+    """Where the rows of a version lie: the folder of each bucket, or one folder for all, and later changes."""
 
     schema: StructType | None = None
     buckets: dict[int, str] = field(default_factory=dict)
     whole: str | None = None
     last_id: int | None = None
+    key: str | None = None
+    changes: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -85,7 +96,10 @@ class VersionedTable:
         buckets = {int(bucket): name for bucket, name in told["buckets"].items()}
         buckets |= {int(name[len(_BUCKET):]): folder for name in names if name.startswith(_BUCKET)}
         last = [int(name[len(_LAST_ID):]) for name in names if name.startswith(_LAST_ID)]
-        return Layout(StructType.fromJson(told["schema"]), buckets, last_id=last[0] if last else None)
+        found = Layout(StructType.fromJson(told["schema"]), buckets, last_id=last[0] if last else None)
+        if "changes" in told:
+            found.whole, found.key, found.changes = told["whole"], told["key"], [*told["changes"], folder]
+        return found
 
     def _rows(self, layout: Layout, only: set[int] | None = None) -> DataFrame:
         if layout.whole:
@@ -96,12 +110,39 @@ class VersionedTable:
             return self.spark.createDataFrame([], layout.schema)
         return self.spark.read.schema(layout.schema).parquet(*paths)
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The given (or newest) committed version, or None when there is none."""
+    def _written(self, layout: Layout) -> DataFrame:
+        """Every row as it was written since the last merge, with the version that wrote it."""
+        parts = []
+        if layout.whole or layout.buckets:
+            before = self._rows(Layout(layout.schema, layout.buckets, layout.whole))
+            parts.append(before.withColumn(WRITTEN_BY, F.lit(-1)))
+        if layout.changes:
+            schema = StructType([*layout.schema.fields]).add(WRITTEN_BY, IntegerType())
+            parts.append(self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}" for name in layout.changes]))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _current(self, layout: Layout, columns: list[str] | None = None) -> DataFrame:
+        if not layout.changes:
+            rows = self._rows(layout)
+            return rows.select(*columns) if columns else rows
+        columns = columns or layout.schema.names
+        rows = self._written(layout).select(*{layout.key: 0, WRITTEN_BY: 0} | dict.fromkeys(columns))
+        return latest_per_key(rows, layout.key, WRITTEN_BY).select(*columns)
+
+    def read(self, version: int | None = None, columns: list[str] | None = None) -> DataFrame | None:
+        """The given (or newest) committed version, or None when there is none; ``columns`` reads only those."""
         committed = self._committed()
         if not committed:
             return None
-        return self._rows(self._layout(committed[max(committed) if version is None else version]))
+        return self._current(self._layout(committed[max(committed) if version is None else version]), columns)
+
+    def history(self) -> DataFrame:
+        """Each row that a version stored as changes wrote, with its version as ``_version``.
+
+        A key has one row for each version that wrote it, and one with -1 if it is older than the changes.
+        """
+        committed = self._committed()
+        return self._written(self._layout(committed[max(committed)]))
 
     # -- writing --------------------------------------------------------------
     def _new_folder(self, version: int | None) -> tuple[int, str]:
@@ -144,9 +185,9 @@ class VersionedTable:
         below = [v for v in committed if version is None or v < version]
         base = self._layout(committed[max(below)]) if below else Layout()
         last_id = 0
-        if base.whole:
-            # Written as one folder: every row moves to its bucket.
-            target, kept = self._rows(base), Layout()
+        if base.whole or base.changes:
+            # Written as one folder or as changes: every row moves to its bucket.
+            target, kept = self._current(base), Layout()
         else:
             touched = {row[0] for row in source.select(F.shiftright(key, self.bucket_bits)).distinct().collect()}
             target = self._rows(base, touched) if touched & base.buckets.keys() else None
@@ -158,12 +199,48 @@ class VersionedTable:
         if identity:
             layout = self._layout(folder)
             own = Layout(layout.schema, {bucket: name for bucket, name in layout.buckets.items() if name == folder})
-            newest = self._rows(own).agg(F.max(identity)).first()[0] or 0
-            self._folder.write_text(f"{folder}/{_LAST_ID}{max(newest, last_id)}")
+            self._tell_last_id(folder, self._rows(own), identity, last_id)
         return version
 
+    def merge_as_changes(self, source: DataFrame, key: str, data_columns: list[str], run_ts: datetime,
+                         identity: str | None = None, version: int | None = None) -> int:
+        """Upsert ``source`` by ``key`` as a new version whose folder holds only the rows that it writes.
+
+        The rules are those of :func:`keelson.operators.merge.upsert`. Returns the version.
+        """
+        committed = self._committed()
+        version, folder = self._new_folder(version)
+        below = [v for v in committed if v < version]
+        base = self._layout(committed[max(below)]) if below else Layout()
+        if base.whole and base.schema is None:
+            base.schema = self._rows(Layout(whole=base.whole)).schema
+        rows = latest_per_key(source.select(key, "seq", *data_columns), key).withColumn("synced_at", run_time_literal(run_ts))
+        last_id = 0
+        if identity:
+            last_id = self._last_id(base, identity) if below else 0
+            new = source.select(key).distinct()
+            if base.whole or base.buckets or base.changes:
+                known = self._written(base).select(key, identity).distinct()
+                new = new.join(known, key, "left_anti")
+                ids = known.unionByName(assign_identity(new, key, last_id, identity))
+            else:
+                ids = assign_identity(new, key, last_id, identity)
+            rows = rows.join(ids, key)
+        rows = rows.select(*([identity] if identity else []), key, *data_columns, "synced_at")
+        # Written before the rows: Spark's marker, which commits the version, comes last.
+        self._folder.write_text(f"{folder}/{_LAYOUT}", json.dumps(
+            {"schema": rows.schema.jsonValue(), "buckets": base.buckets, "whole": base.whole, "key": key, "changes": base.changes}))
+        rows.withColumn(WRITTEN_BY, F.lit(version)).write.mode("append").parquet(f"{self.root}/{folder}")
+        if identity:
+            self._tell_last_id(folder, self.spark.read.parquet(f"{self.root}/{folder}"), identity, last_id)
+        return version
+
+    def _tell_last_id(self, folder: str, written: DataFrame, identity: str, before: int) -> None:
+        newest = written.agg(F.max(identity)).first()[0] or 0
+        self._folder.write_text(f"{folder}/{_LAST_ID}{max(newest, before)}")
+
     def _last_id(self, layout: Layout, identity: str) -> int:
         """The highest identity given so far; read from the rows if no marker tells it."""
         if layout.last_id is not None:
             return layout.last_id
-        return self._rows(layout).agg(F.max(identity)).first()[0] or 0
+        return self._current(layout, [identity]).agg(F.max(identity)).first()[0] or 0

@@ -11,6 +11,9 @@ from keelson.schemas import LOGS, TABLES
 from keelson.sinks.batchlog import BatchLog
 from keelson.sinks.versioned import VersionedTable
 
+# Most rows of a staged join side that is broadcast; they are a few dozen bytes each.
+BROADCAST_ROWS = 1_000_000
+
 
 class Warehouse:
     """Tables under one root folder (shared storage on a cluster)."""
@@ -65,3 +68,11 @@ class Warehouse:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def stage_small(self, df: DataFrame, name: str) -> DataFrame:
+        """Stage the lesser side of a join; it is broadcast if it turns out to have few rows.
+
+        Adaptive execution finds that out only after it has shuffled the larger side.
+        """
+        staged = self.stage(df, name)
+        return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.merge import upsert
 from keelson.plans import sync
+from keelson.plans.incremental import sync_stock_runs
 from keelson.schemas import TABLES
 from keelson.session import configure
 from keelson.sinks.batchlog import BatchLog
@@ -156,3 +157,28 @@ def test_a_live_model_is_read_in_ranges_with_the_filter_forwarded(spark, scratch
     asked = {name.rsplit("-", 1)[0]: open(f"{scratch}/{name}").read() for name in os.listdir(scratch)}
     assert asked.keys() == {"1-30", "31-60", "61-90", "91-100"}
     assert set(asked.values()) == {repr(("sale.order", [("id", ">", 0), ("state", "=", "sale")], ["id", "state", "total"]))}
+
+
+def test_a_batch_stored_as_changes_writes_only_its_own_rows(spark, scratch):
+    def batch(keys, value):
+        return spark.createDataFrame([(key, seq, value) for seq, key in enumerate(keys)], "src_id long, seq long, x string")
+
+    batches = [(batch(range(16), "old"), T1), (batch([5, 40, 5], "new"), T2), (batch([40, 3, 20], "newest"), T2)]
+    table, expected = VersionedTable(spark, scratch), None
+    for version, (rows, time) in enumerate(batches, 1):
+        table.merge_as_changes(rows, "src_id", ["x"], time, "id", version=version)
+        expected = upsert(expected, rows, "src_id", ["x"], time, "id")
+        assert sorted(map(tuple, table.read(version).select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    assert dict(table.history().groupBy("_version").count().collect()) == {1: 16, 2: 2, 3: 3}
+    # A merge takes them all into its buckets.
+    table.merge(batch([41], "last"), "src_id", ["x"], T2, "id")
+    assert table.read().count() == 19 and table.read().where("src_id = 41").first().id == 19
+
+
+def test_each_run_of_a_sync_writes_only_its_own_rows(spark, small, scratch):
+    configure(spark)
+    land = Landing(spark, small)
+    table = sync_stock_runs(land, Warehouse(spark, scratch))
+    per_run = land.records("quant_records").selectExpr("run_id", "try_variant_get(v, '$.id', 'long') AS id").distinct()
+    stored = sum(spark.read.parquet(table.path_of(run)).count() for run in table.versions())
+    assert table.read().count() < stored <= per_run.count()
