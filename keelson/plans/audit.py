@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import parse_record
@@ -15,7 +15,6 @@ from keelson.operators.constraints import with_rejections
 from keelson.operators.costs import build_cost_map, enrich_line_cost
 from keelson.operators.filters import cancelled_order_ids, internal_location_ids, latest_text
 from keelson.operators.latest import latest_per_key
-from keelson.operators.merge import run_time_literal
 from keelson.operators.normalize import lines_checked, orders_checked, quants_checked
 from keelson.operators.yard import truck_turnaround as match_completions
 from keelson.plans.events import current_sale_orders, notify_outcomes
@@ -24,6 +23,7 @@ from keelson.plans.scans import order_scan_checked
 from keelson.plans.sync import SPECS, current_rows
 from keelson.session import configure, new_work_dir
 from keelson.sinks.batchlog import BatchLog
+from keelson.sinks.versioned import WRITTEN_BY
 from keelson.sinks.warehouse import Warehouse
 from keelson.sources.landing import Landing
 
@@ -89,25 +89,24 @@ def reconcile_synced_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def sync_changes(land: Landing, warehouse: Warehouse, table: str) -> BatchLog:
     """Append what each run changed in a synced table to ``<table>_changes``, new values included.
 
-    Only rows that a run wrote are compared with the version before it. Finished runs are skipped.
+    Each row that a run wrote is compared with the key's row before it, for all runs at once. Finished runs are skipped.
     """
     records, sync = RUN_SYNCS[table]
     stored, log = sync(land, warehouse), warehouse.log(f"{table}_changes")
     data = SPECS[table].data
-    compared = [name for name in data if name != "src_write_date"]
-    before = None
-    for run, time in run_times(land, records):
-        if not log.is_committed(run):
-            now = stored.read(run)
-            then = now.limit(0) if before is None else stored.read(before)
-            written = now.where(F.col("synced_at") == run_time_literal(time))
-            both = side_by_side(then, written, "src_id", data, "right").withColumn("changed", changed_columns(compared))
-            new = F.col("old").isNull()
-            log.write(run, both.where(new | (F.size("changed") > 0)).select(
-                F.lit(table).alias("table_name"), F.lit(run).alias("run_id"), "src_id",
-                F.when(new, "insert").otherwise("update").alias("change"),
-                F.when(new, F.array().cast("array<string>")).otherwise(F.col("changed")).alias("columns"), "new.*"))
-        before = run
+    runs = [run for run, _ in run_times(land, records) if not log.is_committed(run)]
+    if not runs:
+        return log
+    written = stored.history().select("src_id", F.col(WRITTEN_BY).alias("run_id"), F.struct(*data).alias("new"))
+    both = written.withColumn("old", F.lag("new").over(Window.partitionBy("src_id").orderBy("run_id"))).withColumn(
+        "changed", changed_columns([name for name in data if name != "src_write_date"]))
+    new = F.col("old").isNull()
+    changes = warehouse.stage(both.where(F.col("run_id").isin(runs) & (new | (F.size("changed") > 0))).select(
+        F.lit(table).alias("table_name"), "run_id", "src_id", F.when(new, "insert").otherwise("update").alias("change"),
+        F.when(new, F.array().cast("array<string>")).otherwise(F.col("changed")).alias("columns"), "new.*"),
+        f"{table}_changes", "run_id")
+    for run in runs:
+        log.write(run, changes.where(F.col("run_id") == run))
     return log
 
 
