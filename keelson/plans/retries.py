@@ -45,7 +45,7 @@ class RetryJob:
                 waiting = self.tries.read(only=step - 1).where(F.col("status") != ev.OK)
                 asked = asked.union(waiting.select("seq", "trigger_name", "order_id", "logged_at", "first_status",
                                                    run_time_literal(since)))
-            table = None if run is None else self.orders.read(run)
+            table = None if run is None else self.orders.read(run, ["src_id", "name", "picking_id"])
             by_name = ev.orders_by_name(table if table is not None else synced_orders(logs.sparkSession, self.orders).limit(0))
             found = ev.resolve_names(asked, "order_id", by_name)
             status = ev.resolution_status(F.col("src_id"), F.col("picking_id"))
