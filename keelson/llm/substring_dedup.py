@@ -20,10 +20,12 @@ about fifty times the text, so only those that can matter take part:
 5. Hashes of the strings asked for are exchanged in turn, and a second sort takes those
    that two documents hold.
 
+Between these steps a block's findings travel as two sets of places, so no step repeats
+the work of an earlier one.
+
 In each sort a block makes one sorted run of its distinct strings, each with the
-smallest id that holds it. Runs are front-coded, cut at common splitters and merged
-by a loser tree, which keeps the prefix length that each run shares with the last
-string put out and compares only beyond it.
+smallest id that holds it. Runs are cut at common splitters, compressed, and merged by a
+stable sort that takes sorted stretches as they are.
 
 A frequent passage costs one string per block, however many documents share it. Null
 and empty texts have nothing to remove; rows that repeat an id are not smaller than
@@ -50,12 +52,19 @@ BLOCK_BYTES = 3 << 20
 #: Strings that choose the splitters between merge tasks.
 SAMPLE = 20_000
 PART = "block long, kind int, part int, data binary"
-TEXTS, ANCHORS, FIRST, ASKED, SHARED, SECOND = range(6)
-#: What a block tells of an anchor or string: the low bits of its hash, and whether two documents of the block hold it.
+#: Kinds of rows: a block's documents, its places found so far, and what it was told in the last step.
+TEXTS, PLACES, TOLD = range(3)
+#: What a block tells of an anchor or string: the lower bits of its hash, and whether two documents of the block hold it.
 HELD = np.dtype([("low", np.uint32), ("twice", np.bool_)])
-#: Of an anchor: its low bits, the smallest id that holds it, and the largest id with an open string of it.
+#: Of an anchor: its lower bits, the smallest id that holds it, and the largest id with an open string of it.
 OPEN = np.dtype([("low", np.uint32), ("least", np.int64), ("most", np.int64)])
+#: A string met in a merge: whether a smaller id holds it too, its run, and its place in the run.
+MERGED = np.dtype([("later", np.bool_), ("run", np.int32), ("place", np.int64)])
 NO_ID = -(1 << 63)
+#: Places whose anchors are made at once, so that the arrays stay in the processor's cache.
+SLICE = 1 << 14
+#: Bits of a hash that give way to the document's place in its block, and bits that find a hash in a table.
+DOC_BITS, TABLE_BITS = np.uint64(16), 20
 #: Strings in arrays end in a byte 1, because NumPy ignores zeros at the end.
 STRING = np.dtype(f"S{LENGTH + 1}")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,14 +100,12 @@ def blocks_of(docs: DataFrame) -> DataFrame:
     return staged(map_rows(docs, rows, PART, out_rows=8), "blocks")
 
 
-def texts_of(data: bytes) -> list[tuple[int, np.ndarray]]:
-    """The documents of a block as (id, bytes)."""
+def texts_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents of a block: their ids, their sizes, and all bytes in a row."""
     data = unpack(data)
     n = int.from_bytes(data[:8], "little")
     head = np.frombuffer(data, np.int64, 2 * n, 8).reshape(n, 2)
-    ends = np.cumsum(head[:, 1])
-    text = np.frombuffer(data, np.uint8, offset=8 + 16 * n)
-    return [(int(key), text[end - size:end]) for (key, size), end in zip(head.tolist(), ends.tolist(), strict=True)]
+    return head[:, 0], head[:, 1], np.frombuffer(data, np.uint8, offset=8 + 16 * n)
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
@@ -118,7 +125,8 @@ def string_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = gram
     for step in (1, 2, 4, 8, 11):
         least = np.minimum(least[:-step], least[step:])
-    return least, (least == gram[:len(least)]) | (least == gram[len(gram) - len(least):])
+    # The smallest hashes are all small; mixed once more, they spread over the whole range.
+    return least * MIX, (least == gram[:len(least)]) | (least == gram[len(gram) - len(least):])
 
 
 def string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -132,312 +140,337 @@ def string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found * MIX
 
 
-def _distinct(anchors: np.ndarray) -> np.ndarray:
-    """Sorted distinct anchors; neighbours mostly share theirs."""
-    return np.unique(anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))])
+def sliced_anchors(sizes: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first place, anchors, anchor at either end, string within one document) for the places of a block, slice by slice."""
+    crossing = np.minimum(sizes, LENGTH - 1)
+    inside = np.repeat(np.tile([True, False], len(sizes)), np.stack([sizes - crossing, crossing], axis=1).ravel())
+    for at in range(0, len(text) - LENGTH + 1, SLICE):
+        anchors, at_end = string_anchors(text[at:at + SLICE + LENGTH - 1])
+        yield at, anchors, at_end, inside[at:at + len(anchors)]
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the value before; the first place always counts."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _lengths(starts: np.ndarray, n: int) -> np.ndarray:
+    """Lengths of the stretches of n values that begin at the starts."""
+    return np.diff(np.append(starts, n))
+
+
+def _lower(hashes: np.ndarray) -> np.ndarray:
+    """The bits of hashes that are sent; the top ones choose the part."""
+    return (hashes >> DOC_BITS).astype(np.uint32)
 
 
-def by_part(block: int, kind: int, parts: int, anchors: np.ndarray, told: np.ndarray) -> Iterator[tuple]:
+def holders(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, with the first and the last document of the block that holds each."""
+    keys = np.sort((hashes >> DOC_BITS << DOC_BITS) | docs)
+    hashes, docs = keys >> DOC_BITS << DOC_BITS, keys.astype(np.uint16)
+    starts = _changes(hashes)
+    return hashes[starts], docs[starts], docs[starts + _lengths(starts, len(keys)) - 1]
+
+
+def by_part(block: int, parts: int, anchors: np.ndarray, told: np.ndarray) -> Iterator[tuple]:
     """Rows of what a block tells of its sorted distinct anchors, one for each part of the hash range."""
-    # The top bits choose the part; only the low ones are sent.
     part = ((anchors >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
-    told["low"] = (anchors & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    told["low"] = _lower(anchors)
     for at, (a, b) in enumerate(itertools.pairwise(np.searchsorted(part, np.arange(parts + 1)))):
         if a < b:
-            yield block, kind, at, told[a:b].tobytes()
+            yield block, TOLD, at, told[a:b].tobytes()
 
 
 def exchange(told: DataFrame, parts: int, form: np.dtype, wanted, name: str) -> DataFrame:
     """For each block, those of its anchors that are wanted by what all blocks told.
 
-    ``wanted(rows, starts)`` judges each anchor; its rows begin at its start.
+    ``wanted(rows, starts)`` judges each anchor; its rows begin at its start. Rows of places pass unchanged.
     """
     def meet(found: Iterator[tuple]) -> Iterator[tuple]:
         for part, group in itertools.groupby(found, key=operator.itemgetter(2)):
-            owners = [(block, kind, np.frombuffer(data, form)) for block, kind, _, data in group]
-            rows = np.concatenate([own for _, _, own in owners])
-            order = np.argsort(rows["low"], kind="stable")
+            owners = []
+            for row in group:
+                if row[1] == PLACES:
+                    yield row
+                else:
+                    owners.append((row[0], np.frombuffer(row[3], form)))
+            rows = np.concatenate([np.zeros(0, form), *(own for _, own in owners)])
+            if not len(rows):
+                continue
+            # Sorting numbers that end in the row's place is faster than an indirect sort.
+            order = np.sort((rows["low"].astype(np.uint64) << np.uint64(32)) | np.arange(len(rows), dtype=np.uint64)).astype(
+                np.uint32)
             rows = rows[order]
-            starts = np.flatnonzero(np.diff(rows["low"], prepend=~rows["low"][:1]))
+            starts = _changes(rows["low"])
             hit = np.zeros(len(rows), bool)
-            hit[order] = np.repeat(wanted(rows, starts), np.diff(np.append(starts, len(rows))))
+            hit[order] = np.repeat(wanted(rows, starts), _lengths(starts, len(rows)))
             at = 0
-            for block, kind, own in owners:
+            for block, own in owners:
                 kept = own["low"][hit[at:at + len(own)]]
                 at += len(own)
                 if len(kept):
-                    yield block, kind, part, kept.tobytes()
+                    yield block, TOLD, part, kept.tobytes()
 
     return staged(map_rows(told.repartition(parts, "part").sortWithinPartitions("part"), meet, PART, out_rows=256), name)
 
 
-def tell_held(block: int, kind: int, parts: int, each: list[np.ndarray]) -> Iterator[tuple]:
-    """Rows that tell the hashes of a block, given the distinct ones of each document."""
-    hashes, counts = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
+def tell_held(block: int, parts: int, hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple]:
+    """Rows that tell the hashes of a block, given with the document of each."""
+    hashes, first, last = holders(hashes, docs)
     told = np.zeros(len(hashes), HELD)
-    told["twice"] = counts > 1
-    yield from by_part(block, kind, parts, hashes, told)
+    told["twice"] = first != last
+    yield from by_part(block, parts, hashes, told)
 
 
 def _in_two_documents(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return (np.diff(np.append(starts, len(rows))) > 1) | np.logical_or.reduceat(rows["twice"], starts)
+    return (_lengths(starts, len(rows)) > 1) | np.logical_or.reduceat(rows["twice"], starts)
 
 
 def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
     """For each block, its anchors that occur in two documents or more."""
     def tell(found: Iterator[tuple]) -> Iterator[tuple]:
         for block, _, _, data in found:
-            yield from tell_held(block, ANCHORS, parts, [_distinct(string_anchors(text)[0]) for _, text in texts_of(data)])
+            _, sizes, text = texts_of(data)
+            owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+            hashes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint16)]
+            for at, anchors, _, inside in sliced_anchors(sizes, text):
+                starts = _changes(anchors, inside, own := owner[at:at + len(anchors)])
+                starts = starts[inside[starts]]
+                hashes.append(anchors[starts])
+                docs.append(own[starts])
+            yield from tell_held(block, parts, np.concatenate(hashes), np.concatenate(docs))
 
     return exchange(map_rows(blocks, tell, PART, out_rows=256), parts, HELD, _in_two_documents, "anchors")
 
 
-def shared_strings(known: list[DataFrame], parts: int) -> DataFrame:
+def asked_anchors(blocks: DataFrame, sorted_ends: DataFrame, parts: int) -> DataFrame:
+    """For each block, its anchors of strings that are open in a document after the first that holds the anchor."""
+    def tell(block: Block) -> Iterator[tuple]:
+        ends, inner = block.places
+        repeated = block.repeated(ends)
+        anchors, docs = block.anchors_at(inner), block.owner[inner]
+        starts = _changes(anchors, docs)
+        held, first, _ = holders(anchors[starts], docs[starts])
+        still = np.flatnonzero(open_strings(inner, repeated))
+        still = still[_changes(anchors[still], docs[still])]
+        opened, _, last = holders(anchors[still], docs[still])
+        told = np.zeros(len(held), OPEN)
+        # Documents are in order of id.
+        told["least"], told["most"] = block.ids[first], NO_ID
+        told["most"][np.searchsorted(held, opened)] = block.ids[last]
+        yield block.key, PLACES, block.key % parts, block.packed(repeated, inner)
+        yield from by_part(block.key, parts, held, told)
+
+    return exchange(by_block(blocks, sorted_ends, tell, PART), parts, OPEN, lambda rows, starts: np.maximum.reduceat(
+        rows["most"], starts) > np.minimum.reduceat(rows["least"], starts), "asked-anchors")
+
+
+def shared_strings(blocks: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
     """For each block, hashes of the strings asked for that occur in two documents or more."""
-    def tell(block_id: int, block: Block) -> Iterator[tuple]:
-        yield from tell_held(block_id, SHARED, parts, [np.unique(string_hashes(text, starts)) for (_, text), starts in zip(
-            block.texts, block.asked, strict=True)])
+    def tell(block: Block) -> Iterator[tuple]:
+        repeated, inner = block.places
+        wanted = inner[Known(block.told).has_each(block.anchors_at(inner))]
+        yield block.key, PLACES, block.key % parts, block.packed(repeated, wanted)
+        yield from tell_held(block.key, parts, string_hashes(block.text, wanted), block.owner[wanted])
 
-    return exchange(by_block(known, tell, PART), parts, HELD, _in_two_documents, "shared-strings")
+    return exchange(by_block(blocks, asked, tell, PART), parts, HELD, _in_two_documents, "shared-strings")
 
 
-def asked_anchors(known: list[DataFrame], parts: int) -> DataFrame:
-    """For each block, its anchors of strings that are open in a document after the first that holds the anchor."""
-    def tell(block_id: int, block: Block) -> Iterator[tuple]:
-        held, opened = block.anchor_ids()
-        told = np.zeros(len(held[0]), OPEN)
-        told["least"], told["most"] = held[1], NO_ID
-        told["most"][np.searchsorted(held[0], opened[0])] = opened[1]
-        yield from by_part(block_id, ASKED, parts, held[0], told)
-
-    return exchange(by_block(known, tell, PART), parts, OPEN, lambda rows, starts: np.maximum.reduceat(
-        rows["most"], starts) > np.minimum.reduceat(rows["least"], starts), "asked-anchors")
+class Known:
+    """Hashes that a block was told, by their lower bits."""
+
+    def __init__(self, rows: list[tuple]):
+        self.low = np.sort(np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(data, np.uint32) for _, data in rows)]))
+        # Most hashes that aren't known end at this table, which fits the processor's cache.
+        self.table = np.zeros(1 << TABLE_BITS, bool)
+        self.table[self.low >> (32 - TABLE_BITS)] = True
 
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes are known."""
+        low = _lower(hashes)
+        found = self.table[low >> (32 - TABLE_BITS)]
+        likely = np.flatnonzero(found)
+        low = low[likely]
+        found[likely] = self.low[np.minimum(np.searchsorted(self.low, low), len(self.low) - 1)] == low
+        return found
 
-def _contains(known: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """Which anchors are in the sorted array; neighbours mostly share theirs, so each stretch is looked up once."""
-    if not len(known) or not len(anchors):
-        return np.zeros(len(anchors), bool)
-    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    places = np.minimum(np.searchsorted(known, anchors[starts]), len(known) - 1)
-    return np.repeat(known[places] == anchors[starts], np.diff(np.append(starts, len(anchors))))
+    def has_each(self, anchors: np.ndarray) -> np.ndarray:
+        """Which anchors are known; neighbours mostly share theirs, so each stretch is looked up once."""
+        starts = _changes(anchors)
+        return np.repeat(self.has(anchors[starts]), _lengths(starts, len(anchors)))
 
 
 class Block:
-    """A block's documents and what is known of their strings so far."""
-
-    def __init__(self, rows: list[tuple], known_kind: int):
-        """``rows``: (kind, part, data) of one block, by kind, then part; all kinds up to ``known_kind`` are known."""
-        got = {kind: [(part, data) for _, part, data in group]
-               for kind, group in itertools.groupby(rows, key=operator.itemgetter(0))}
-        self.texts = texts_of(got[TEXTS][0][1])
-        known = self._hashes(got.get(ANCHORS, []))
-        self.ends, self.inner, self.anchors = [], [], []
-        for _, text in self.texts:
-            anchors, at_end = string_anchors(text)
-            can = _contains(known, anchors.astype(np.uint32))
-            self.ends.append(np.flatnonzero(can & at_end))
-            self.inner.append(np.flatnonzero(can & ~at_end))
-            self.anchors.append(anchors[self.inner[-1]])
-        self.repeated = [np.zeros(0, np.int64)] * len(self.texts)
-        if known_kind >= FIRST:
-            self._mark(self.ends, got.get(FIRST, []))
-        asked = self._hashes(got.get(ASKED, []))
-        self.asked = [inner[_contains(asked, anchors.astype(np.uint32))]
-                      for inner, anchors in zip(self.inner, self.anchors, strict=True)]
-        if known_kind >= SHARED:
-            shared = self._hashes(got.get(SHARED, []))
-            self.asked = [starts[_contains(shared, string_hashes(text, starts).astype(np.uint32))]
-                          for (_, text), starts in zip(self.texts, self.asked, strict=True)]
-        if known_kind >= SECOND:
-            self._mark(self.asked, got.get(SECOND, []))
-
-    @staticmethod
-    def _hashes(rows: list[tuple]) -> np.ndarray:
-        return np.unique(np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(data, np.uint32) for _, data in rows)]))
-
-    def anchor_ids(self) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """Anchors of inner strings with the smallest id that holds each, and those of open strings with the largest."""
-        ids = np.array([key for key, _ in self.texts], np.int64)
-        held = [_distinct(anchors) for anchors in self.anchors]
-        opened = [_distinct(anchors[self._open(inner, done)]) for inner, anchors, done in zip(
-            self.inner, self.anchors, self.repeated, strict=True)]
-        # Documents are in order of id, so the first place of an anchor has its smallest id.
-        pairs = []
-        for each, keys in ((held, ids), (opened[::-1], ids[::-1])):
-            anchors, first = np.unique(np.concatenate(each), return_index=True)
-            pairs.append((anchors, np.repeat(keys, [len(x) for x in each])[first]))
-        return pairs[0], pairs[1]
-
-    @staticmethod
-    def _open(inner: np.ndarray, done: np.ndarray) -> np.ndarray:
-        """Which strings don't lie between two repeated neighbours close to each other."""
-        if not len(done):
-            return np.ones(len(inner), bool)
-        after = np.searchsorted(done, inner)
-        between = (after > 0) & (after < len(done))
-        gap = done[np.minimum(after, len(done) - 1)] - done[np.maximum(after - 1, 0)]
-        return ~(between & (gap <= LENGTH))
-
-    def run(self, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's documents, and what the last step left: two sets of places, and what the block was told."""
+
+    def __init__(self, key: int, rows: list[tuple]):
+        """``rows``: (kind, part, data) of the block, by kind."""
+        self.key = key
+        self.ids, self.sizes, self.text = texts_of(rows[0][2])
+        #: For each byte, its document's place among the ids.
+        self.owner = np.repeat(np.arange(len(self.ids), dtype=np.uint16), self.sizes)
+        self.places = [self._unpacked(data) for kind, _, data in rows if kind == PLACES]
+        self.places = self.places[0] if self.places else None
+        self.told = [(part, data) for kind, part, data in rows if kind == TOLD]
+
+    def packed(self, *places: np.ndarray) -> bytes:
+        """Sets of places as one bit for each byte of text."""
+        marks = np.zeros((len(places), len(self.text)), bool)
+        for row, each in zip(marks, places, strict=True):
+            row[each] = True
+        return pack(np.packbits(marks, axis=1).tobytes())
+
+    def _unpacked(self, data: bytes) -> list[np.ndarray]:
+        marks = np.frombuffer(unpack(data), np.uint8).reshape(2, -1)
+        return [np.flatnonzero(np.unpackbits(row, count=len(self.text)).view(bool)) for row in marks]
+
+    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """Strings whose anchor the block was told: those with it at either end, and the inner ones."""
+        known = Known(self.told)
+        ends, inner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at, anchors, at_end, inside in sliced_anchors(self.sizes, self.text):
+            can = known.has_each(anchors) & inside
+            ends.append(np.flatnonzero(can & at_end) + at)
+            inner.append(np.flatnonzero(can & ~at_end) + at)
+        return np.concatenate(ends), np.concatenate(inner)
+
+    def anchors_at(self, places: np.ndarray) -> np.ndarray:
+        """The anchors of the strings at sorted places."""
+        found, done = [np.zeros(0, np.uint64)], 0
+        for at in range(0, len(self.text) - LENGTH + 1, SLICE):
+            until = int(np.searchsorted(places, at + SLICE))
+            if until > done:
+                found.append(string_anchors(self.text[at:at + SLICE + LENGTH - 1])[0][places[done:until] - at])
+            done = until
+        return np.concatenate(found)
+
+    def run(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct strings at the places, sorted; the smallest id that holds each; each place's string in this order."""
-        strings = np.ones((sum(map(len, places)), LENGTH + 1), np.uint8)
-        at = 0
-        for (_, text), starts in zip(self.texts, places, strict=True):
-            if len(starts):
-                strings[at:at + len(starts), :LENGTH] = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[starts]
-                at += len(starts)
+        strings = np.ones((len(places), LENGTH + 1), np.uint8)
+        if len(places):
+            strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(self.text, LENGTH)[places]
         strings = strings.view(STRING).ravel()
-        # Documents are in order of id and the sort is stable, so the first of equal strings has the smallest.
-        order = np.argsort(strings, kind="stable")
+        # Numbers sort fast; the second sort finds most strings in place.
+        order = np.argsort(strings.view(np.uint8).reshape(-1, LENGTH + 1)[:, :8].copy().view(">u8").ravel().astype(np.uint64))
+        order = order[np.argsort(strings[order], kind="stable")]
         strings = strings[order]
-        new = np.ones(len(strings), bool)
-        new[1:] = strings[1:] != strings[:-1]
+        starts = _changes(strings)
         run_places = np.empty(len(strings), np.int64)
-        run_places[order] = np.cumsum(new) - 1
-        return strings[new], self._ids(places)[order][new], run_places
+        run_places[order] = np.repeat(np.arange(len(starts)), _lengths(starts, len(strings)))
+        # Documents are in order of id.
+        return strings[starts], self.ids[np.minimum.reduceat(self.owner[places[order]], starts)], run_places
 
-    def _ids(self, places: list[np.ndarray]) -> np.ndarray:
-        return np.repeat(np.array([key for key, _ in self.texts], np.int64), [len(starts) for starts in places])
-
-    def _mark(self, places: list[np.ndarray], flags: list[tuple]) -> None:
+    def repeated(self, places: np.ndarray) -> np.ndarray:
+        """Those of the sorted places whose string an earlier document holds, by this block and what a merge told."""
         _, least, run_places = self.run(places)
         # A string met in an earlier document of another block is repeated here for all ids.
-        for at, data in flags:
+        for at, data in self.told:
             least[at + np.frombuffer(data, np.int32)] = NO_ID
-        later = np.split(least[run_places] < self._ids(places), np.cumsum([len(starts) for starts in places])[:-1])
-        self.repeated = [np.union1d(done, starts[hit]).astype(np.int64) for done, starts, hit in zip(
-            self.repeated, places, later, strict=True)]
+        return places[least[run_places] < self.ids[self.owner[places]]]
+
+
+def open_strings(inner: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Which inner strings don't lie between two repeated neighbours close to each other."""
+    if not len(repeated):
+        return np.ones(len(inner), bool)
+    after = np.searchsorted(repeated, inner)
+    between = (after > 0) & (after < len(repeated))
+    gap = repeated[np.minimum(after, len(repeated) - 1)] - repeated[np.maximum(after - 1, 0)]
+    return ~(between & (gap <= LENGTH))
 
 
 def front_code(strings: np.ndarray, ids: np.ndarray) -> bytes:
-    """Shared prefix lengths, the bytes after them, and the ids of a sorted run of distinct strings."""
-    rows = strings.view(np.uint8).reshape(-1, LENGTH + 1)[:, :LENGTH]
-    shared = np.zeros(len(rows), np.uint8)
-    shared[1:] = (rows[1:] != rows[:-1]).argmax(axis=1)
-    rest = rows[np.arange(LENGTH) >= shared[:, None]]
-    return pack(len(rows).to_bytes(4, "little") + shared.tobytes() + ids.tobytes() + rest.tobytes())
+    """A sorted run of distinct strings and their ids; compression leaves little of what neighbours share."""
+    return pack(len(ids).to_bytes(4, "little") + ids.tobytes() + strings.tobytes())
 
 
-def read_run(data: bytes) -> Iterator[tuple[int, bytes, int]]:
-    """(length shared with the string before, string, id) of a front-coded run."""
+def read_run(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(strings, ids) of a coded run."""
     data = unpack(data)
     n = int.from_bytes(data[:4], "little")
-    shared, ids, at, before = data[4:4 + n], np.frombuffer(data, np.int64, n, 4 + n).tolist(), 4 + 9 * n, b""
-    for length, key in zip(shared, ids, strict=True):
-        before = before[:length] + data[at:at + LENGTH - length]
-        at += LENGTH - length
-        yield length, before, key
+    return np.frombuffer(data, STRING, n, 4 + 8 * n), np.frombuffer(data, np.int64, n, 4)
 
 
-def shared_length(one: bytes, other: bytes, start: int) -> int:
-    """Length of the common prefix of two strings known to agree up to ``start``."""
-    for at in range(start, LENGTH):
-        if one[at] != other[at]:
-            return at
-    return LENGTH
+def merge_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """All strings of sorted runs in order, as ``MERGED`` tells them."""
+    strings, ids = map(np.concatenate, zip(*runs, strict=True))
+    order = np.argsort(strings, kind="stable")
+    starts = _changes(strings[order])
+    ids = ids[order]
+    sizes = np.array([len(own) for _, own in runs])
+    merged = np.empty(len(order), MERGED)
+    merged["later"] = ids > np.repeat(np.minimum.reduceat(ids, starts), _lengths(starts, len(ids)))
+    merged["run"] = np.repeat(np.arange(len(runs)), sizes)[order]
+    merged["place"] = order - (np.cumsum(sizes) - sizes)[merged["run"]]
+    return merged
 
 
-def merge_runs(runs: list[Iterator[tuple[int, bytes, int]]]) -> Iterator[tuple[int, int, int]]:
-    """(length shared with the string before, run, id) of all strings in order, by a loser tree.
+def by_block(blocks: DataFrame, last: DataFrame, rows, schema: str) -> DataFrame:
+    """Run ``rows(Block)`` over each block with what the last step found of it."""
+    def run(found: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in itertools.groupby(found, key=operator.itemgetter(0)):
+            yield from rows(Block(key, [row[1:] for row in group]))
 
-    ``shared[i]`` is the prefix that run i's string shares with the last string put out.
-    Of two strings, the one that shares more with it is the smaller; only at equal
-    lengths are bytes compared, and then from that length on.
-    """
-    width = 1 << max(0, len(runs) - 1).bit_length()
-    strings, ids, shared = [b""] * width, [0] * width, [-1] * width
-    for i, run in enumerate(runs):
-        for _, strings[i], ids[i] in itertools.islice(run, 1):
-            shared[i] = 0
-
-    def play(one: int, other: int) -> tuple[int, int]:
-        """(winner, loser); the loser's length becomes that shared with the winner."""
-        a, b = shared[one], shared[other]
-        if a != b:
-            return (one, other) if a > b else (other, one)
-        if a < 0:
-            return one, other
-        length = shared_length(strings[one], strings[other], a)
-        if length < LENGTH and strings[one][length] > strings[other][length]:
-            one, other = other, one
-        shared[other] = length
-        return one, other
-
-    losers = [0] * width
-    level = list(range(width))
-    while len(level) > 1:
-        half = len(level) // 2
-        games = [play(level[2 * i], level[2 * i + 1]) for i in range(half)]
-        losers[half:2 * half] = [loser for _, loser in games]
-        level = [winner for winner, _ in games]
-    winner = level[0]
-    while shared[winner] >= 0:
-        yield shared[winner], winner, ids[winner]
-        following = next(runs[winner], None)
-        if following is None:
-            shared[winner] = -1
-        else:
-            shared[winner], strings[winner], ids[winner] = following
-        node = (winner + width) // 2
-        while node:
-            winner, losers[node] = play(winner, losers[node])
-            node //= 2
-
-
-def by_block(parts: list[DataFrame], rows, schema: str) -> DataFrame:
-    """Run ``rows(block id, Block)`` over each block with all that is known of it, one table of ``parts`` per kind."""
-    known_kind = len(parts) - 1
-    known = parts[0]
-    for part in parts[1:]:
-        known = known.union(part)
+    return map_rows(blocks.union(last).repartition("block").sortWithinPartitions("block", "kind"), run, schema)
 
-    def run(found: Iterator[tuple]) -> Iterator[tuple]:
-        for block, group in itertools.groupby(found, key=operator.itemgetter(0)):
-            yield from rows(block, Block([row[1:] for row in group], known_kind))
 
-    return map_rows(known.repartition("block").sortWithinPartitions("block", "kind", "part"), run, schema)
+def first_strings(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The places to sort first, and the places to keep."""
+    ends, inner = block.candidates()
+    return ends, [ends, inner]
+
+
+def second_strings(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The places that the first sort left open and whose string two documents seem to hold, and the places to keep."""
+    repeated, asked = block.places
+    asked = asked[Known(block.told).has(string_hashes(block.text, asked))]
+    return asked, [repeated, asked]
+
 
+def sort_strings(blocks: DataFrame, last: DataFrame, chosen, splitters: list[bytes]) -> DataFrame:
+    """Merge the blocks' runs of ``chosen`` strings; for each block, the places in its run that smaller ids hold elsewhere."""
+    tasks = len(splitters) + 1
+    cutters = np.array([string + b"\1" for string in splitters], STRING)
 
-def sort_strings(known: list[DataFrame], kind: int, splitters: list[bytes]) -> DataFrame:
-    """Merge the blocks' runs; for each block, the places in its run that smaller ids hold elsewhere."""
-    def send(block_id: int, block: Block) -> Iterator[tuple]:
-        strings, ids, _ = block.run(block.ends if kind == FIRST else block.asked)
-        cuts = [0, *np.searchsorted(strings, np.array([string + b"\1" for string in splitters], STRING)).tolist(), len(strings)]
+    def send(block: Block) -> Iterator[tuple]:
+        places, kept = chosen(block)
+        yield block.key, block.key % tasks, -1, block.packed(*kept)
+        strings, ids, _ = block.run(places)
+        cuts = [0, *np.searchsorted(strings, cutters).tolist(), len(strings)]
         for task, (a, b) in enumerate(itertools.pairwise(cuts)):
             if a < b:
-                yield block_id, task, a, front_code(strings[a:b], ids[a:b])
+                yield block.key, task, a, front_code(strings[a:b], ids[a:b])
 
     def merge(found: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in itertools.groupby(found, key=operator.itemgetter(1)):
             owners, runs = [], []
             for block, _, start, data in group:
-                owners.append((block, start))
-                runs.append(read_run(data))
-            places, repeated = [0] * len(runs), [[] for _ in runs]
-            held: list[tuple[int, int, int]] = []
-            for length, run, key in itertools.chain(merge_runs(runs), [(0, -1, 0)]):
-                if length < LENGTH:
-                    if len(held) > 1:
-                        least = min(held)[0]
-                        for other, at, place in held:
-                            if other > least:
-                                repeated[at].append(place)
-                    held = []
-                if run >= 0:
-                    held.append((key, run, places[run]))
-                    places[run] += 1
-            for (block, start), found_places in zip(owners, repeated, strict=True):
-                if found_places:
-                    yield block, kind, start, np.array(found_places, np.int32).tobytes()
-
-    runs = by_block(known, send, "block long, task int, start int, data binary")
-    return staged(map_rows(runs.repartition(len(splitters) + 1, "task").sortWithinPartitions("task"), merge, PART,
+                if start < 0:
+                    yield block, PLACES, 0, data
+                else:
+                    owners.append((block, start))
+                    runs.append(read_run(data))
+            if not runs:
+                continue
+            merged = merge_runs(runs)
+            later = merged[merged["later"]]
+            later = later[np.argsort(later["run"], kind="stable")]
+            cuts = np.searchsorted(later["run"], np.arange(len(runs) + 1))
+            for (block, start), (a, b) in zip(owners, itertools.pairwise(cuts.tolist()), strict=True):
+                if a < b:
+                    yield block, TOLD, start, later["place"][a:b].astype(np.int32).tobytes()
+
+    runs = by_block(blocks, last, send, "block long, task int, start int, data binary")
+    return staged(map_rows(runs.repartition(tasks, "task").sortWithinPartitions("task"), merge, PART,
                            out_rows=256), "repeated-strings")
 
 
 def repeated_bytes(n: int, starts: np.ndarray) -> np.ndarray:
-    """Which of n bytes the strings at the sorted starts cover."""
+    """Which of n bytes the strings at the starts cover."""
     marks = np.zeros(n + 1, np.int64)
     np.add.at(marks, starts, 1)
     np.add.at(marks, starts + LENGTH, -1)
@@ -459,19 +492,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings = sorted({bytes(row["string"]) for row in sample.collect()})
     splitters = sorted({strings[i * len(strings) // parts] for i in range(1, parts)}) if strings else []
     with shuffles_removed(docs.sparkSession):
-        known = [blocks, shared_anchors(blocks, parts)]
-        known.append(sort_strings(known, FIRST, splitters))
-        known.append(asked_anchors(known, parts))
-        known.append(shared_strings(known, parts))
-        known.append(sort_strings(known, SECOND, splitters))
-
-    def finish(_: int, block: Block) -> Iterator[tuple]:
-        for (key, text), starts in zip(block.texts, block.repeated, strict=True):
-            gone = repeated_bytes(len(text), starts)
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]))).reshape(-1, 2).tolist()
-            yield (key, text[~gone].tobytes(), len(text), int(gone.sum()), [{"start": a, "end": b} for a, b in edges])
-
-    found = by_block(known, finish, f"`{id_col}` long, kept binary, n_bytes long, n_removed long, "
+        last = sort_strings(blocks, shared_anchors(blocks, parts), first_strings, splitters)
+        last = shared_strings(blocks, asked_anchors(blocks, last, parts), parts)
+        last = sort_strings(blocks, last, second_strings, splitters)
+
+    def finish(block: Block) -> Iterator[tuple]:
+        repeated, asked = block.places
+        all_gone, end = repeated_bytes(len(block.text), np.concatenate([repeated, block.repeated(asked)])), 0
+        for key, size in zip(block.ids.tolist(), block.sizes.tolist(), strict=True):
+            text, gone = block.text[end:end + size], all_gone[end:end + size]
+            end += size
+            if gone.any():
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]))).reshape(-1, 2).tolist()
+                yield key, text[~gone].tobytes(), size, int(gone.sum()), [{"start": a, "end": b} for a, b in edges]
+            else:
+                yield key, text.tobytes(), size, 0, []
+
+    found = by_block(blocks, last, finish, f"`{id_col}` long, kept binary, n_bytes long, n_removed long, "
                      "spans array<struct<start: long, end: long>>")
     data = as_bytes(text_col)
     return found.union(docs.where(F.col(id_col).isNull()).select(

@@ -155,6 +155,20 @@ def test_merge_of_sorted_runs():
     assert merged == sorted(string for run in runs for string, _ in run)
 
 
+def test_merge_tells_strings_that_a_smaller_id_holds():
+    def run(*pairs):
+        return (np.array([letter * 50 + b"\1" for letter, _ in pairs], substring_dedup.STRING), np.array([i for _, i in pairs]))
+
+    merged = substring_dedup.merge_runs([run((b"a", 5), (b"c", 2)), run((b"b", 1), (b"c", 3)), run((b"a", 4))])
+    assert {(int(run), int(place)) for later, run, place in merged if later} == {(0, 0), (1, 1)}
+
+
+def test_anchors_spread_over_the_hash_range():
+    anchors, _ = substring_dedup.string_anchors(np.frombuffer(prose(1, 3000).encode(), np.uint8))
+    parts = np.bincount((np.unique(anchors) >> np.uint64(61)).astype(int), minlength=8)
+    assert parts.max() < 2 * parts.mean()
+
+
 def later_lines(rows):
     """Places of lines with the words of an earlier line, or 0.8 of its runs of five words, pair by pair."""
     seen, found = [], set()
