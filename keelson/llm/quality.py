@@ -98,6 +98,8 @@ def features(text: bytes, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 CHAR_SCALE, WORD_SCALE = 30.0, 0.3
 #: Features found in fewer labelled documents are left out, however many documents there are.
 LEAST_DOCS = 3
+#: Rows that training handles at once.
+FIT_ROWS = 128
 #: Standard errors by which a feature's log odds are drawn towards zero, so that rare words
 #: count if they tell the classes apart, and chance finds don't.
 DOUBT = 3.0
@@ -128,26 +130,44 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     held = np.arange(len(labels)) % 4 == 3
     if len(labels) < 40 or len(np.unique(labels[held])) < 2:
         held[:] = False
-    slots, values = (np.concatenate(x) for x in zip(*rows, strict=True))
-    values = values.astype(np.float32)
-    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x, _ in rows])
     size = 1 << HASH_BITS
-    enough = np.bincount(slots, minlength=2 * size) >= LEAST_DOCS
-    used = enough[slots]
-    slots, values, owner = slots[used], values[used], owner[used]
-    del used
+    enough = np.zeros(2 * size, np.int64)
+    for slots, _ in rows:
+        enough += np.bincount(slots, minlength=2 * size)
+    enough = enough >= LEAST_DOCS
     # Numbers the features left from 0, by a table rather than by sorting all entries.
-    columns, slots = np.flatnonzero(enough), (np.cumsum(enough) - 1)[slots]
-    learn = ~held[owner]
-    seen = [np.bincount(slots[learn], (labels[owner[learn]] == label).astype(float), len(columns)) + 1 for label in (0, 1)]
+    columns, number = np.flatnonzero(enough), np.cumsum(enough, dtype=np.int32) - 1
+    # Rows are handled a few at a time, which bounds the memory beyond the entries themselves.
+    parts = []
+    for at in range(0, len(rows), FIT_ROWS):
+        some = rows[at:at + FIT_ROWS]
+        slots, values = (np.concatenate(x) for x in zip(*some, strict=True))
+        owner = np.repeat(np.arange(at, at + len(some), dtype=np.int32), [len(x) for x, _ in some])
+        used = enough[slots]
+        parts.append((number[slots[used]], values[used].astype(np.float32), owner[used]))
+    seen = [np.ones(len(columns)), np.ones(len(columns))]
+    for slots, _, owner in parts:
+        for label in (0, 1):
+            seen[label] += np.bincount(slots[~held[owner] & (labels[owner] == label)], minlength=len(columns))
     # Each feature counts by its log odds between the classes, so that telling words stand out.
     odds = np.log(seen[1] / (labels[~held].sum() + 2) / seen[0] * ((1 - labels[~held]).sum() + 2)).astype(np.float32)
     doubt = DOUBT * np.sqrt(1 / seen[0] + 1 / seen[1]).astype(np.float32)
     odds = np.sign(odds) * np.maximum(np.abs(odds) - doubt, 0)
-    values = values * odds[slots]
+    for slots, values, _ in parts:
+        values *= odds[slots]
 
     def scores(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values * weights[slots], len(rows))
+        total = np.zeros(len(rows))
+        for slots, values, owner in parts:
+            total += np.bincount(owner, values * weights[slots], len(rows))
+        return total
+
+    def slopes(error: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(columns))
+        for slots, values, owner in parts:
+            # Adds entry by entry, so the sums don't depend on how rows are dealt.
+            np.add.at(total, slots, (values * error[owner]).astype(float))
+        return total.astype(np.float32)
 
     balance = np.where(labels == 1, 0.5 / max(1, labels[~held].sum()), 0.5 / max(1, (1 - labels[~held]).sum()))
     balance[held] = 0
@@ -155,7 +175,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     bias = 0.0
     for step in range(1, rounds + 1):
         error = (balance * (1 / (1 + np.exp(-np.clip(scores(weights) + bias, -50, 50))) - labels)).astype(np.float32)
-        slope = np.bincount(slots, values * error[owner], len(columns)).astype(np.float32) + decay * weights
+        slope = slopes(error) + decay * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope * slope
         weights -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
         bias -= 0.5 * float(error.sum())

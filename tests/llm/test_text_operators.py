@@ -6,6 +6,7 @@ import io
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -415,3 +416,13 @@ def test_secrets_match_whole_text_patterns():
     expected.append((text.index(token), text.index(token) + 40, "checked"))
     assert secrets.find_secrets(text) == sorted(expected)
     assert secrets.find_secrets("") == []
+
+
+def test_training_takes_little_memory_beyond_its_rows():
+    rng = np.random.default_rng(1)
+    rows = [(np.sort(rng.choice(1 << 18, 4000, replace=False)).astype(np.int32), np.ones(4000, np.float16)) for _ in range(1200)]
+    tracemalloc.start()
+    quality.fit(rows, np.arange(1200) % 2.0, rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * 4000 * 1200
