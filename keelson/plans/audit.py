@@ -13,7 +13,7 @@ from keelson.operators import events as ev
 from keelson.operators.compare import changed_columns, side_by_side
 from keelson.operators.constraints import with_rejections
 from keelson.operators.costs import build_cost_map, enrich_line_cost
-from keelson.operators.filters import cancelled_order_ids, internal_location_ids, latest_text
+from keelson.operators.filters import internal_location_ids, latest_text
 from keelson.operators.latest import latest_per_key
 from keelson.operators.normalize import lines_checked, orders_checked, quants_checked
 from keelson.operators.yard import truck_turnaround as match_completions
@@ -39,19 +39,25 @@ RUN_SYNCS = {
 
 # -- stored tables against the source --------------------------------------------------
 
-def latest_from_source(land: Landing, table: str) -> DataFrame:
-    """Each id's last-landed record, typed, with ``passes``: whether the default filter keeps it."""
+def typed_records(land: Landing, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The typed records of each stored table, parsed once and staged."""
+    readers = {"sale_order": orders_checked, "sale_order_line": lines_checked, "inventory_stock": quants_checked}
+    return {table: warehouse.stage(read(land.records(RUN_SYNCS[table][0], dedupe=False)), f"{table}_typed")
+            for table, read in readers.items()}
+
+
+def latest_from_source(land: Landing, typed: dict[str, DataFrame], table: str) -> DataFrame:
+    """Each id's last-landed record, with ``passes``: whether the default filter keeps it."""
+    rows = latest_per_key(typed[table], "src_id")
     if table == "sale_order":
-        rows = latest_per_key(orders_checked(land.records("order_records", dedupe=False)), "src_id")
         return rows.withColumn("passes", F.col("state") != "cancel")
     if table == "sale_order_line":
-        rows = latest_per_key(lines_checked(land.records("order_line_records", dedupe=False)), "src_id")
-        cancelled = cancelled_order_ids(land.records("order_records", dedupe=False)).select(
-            "order_id", F.lit(True).alias("_gone"))
+        orders = latest_per_key(typed["sale_order"].select("src_id", "seq", "state"), "src_id")
+        cancelled = orders.where(F.col("state") == "cancel").select(
+            F.col("src_id").alias("order_id"), F.lit(True).alias("_gone"))
         costs = build_cost_map(land.records("product_records", dedupe=False))
         return enrich_line_cost(rows.join(cancelled, "order_id", "left"), costs).withColumn(
             "passes", F.col("_gone").isNull())
-    rows = latest_per_key(quants_checked(land.records("quant_records", dedupe=False)), "src_id")
     internal = internal_location_ids(land.records("location_records", dedupe=False)).select(
         "location_id", F.lit(True).alias("_inside"))
     return rows.join(internal, "location_id", "left").withColumn("passes", F.col("_inside").isNotNull())
@@ -79,8 +85,9 @@ def reconcile_synced_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys of the three run-by-run synced tables that no longer agree with the latest records."""
     configure(spark)
     land, warehouse = Landing(spark, base_dir), Warehouse(spark, new_work_dir(spark, "reconcile"))
+    typed = typed_records(land, warehouse)
     return reduce(DataFrame.unionByName, [
-        reconcile(sync(land, warehouse).read(), latest_from_source(land, table), table)
+        reconcile(sync(land, warehouse, typed[table]).read(), latest_from_source(land, typed, table), table)
         for table, (_, sync) in RUN_SYNCS.items()])
 
 

@@ -66,10 +66,14 @@ class RunSync:
         return self.table
 
 
-def sync_order_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
-    """Apply the order runs in order to ``sale_order`` (restartable)."""
+def sync_order_runs(land: Landing, warehouse: Warehouse, typed: DataFrame | None = None) -> VersionedTable:
+    """Apply the order runs in order to ``sale_order`` (restartable).
+
+    ``typed`` may pass the records as ``orders_checked`` gives them, for a job that needs them twice.
+    """
     job = RunSync(land, warehouse, "order_records", "sale_order")
-    return job.apply(orders_checked(job.pending(land.records("order_records", dedupe=False))), ORDER_DATA, "id")
+    orders = orders_checked(land.records("order_records", dedupe=False)) if typed is None else typed
+    return job.apply(job.pending(orders), ORDER_DATA, "id")
 
 
 def known_by_run(records: DataFrame, key: str, value: str) -> DataFrame:
@@ -84,8 +88,8 @@ def known_by_run(records: DataFrame, key: str, value: str) -> DataFrame:
                          F.max(F.struct("seq", value)).over(runs)[value].alias(value))
 
 
-def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
-    """Apply the line runs in order, with order state and product cost as of each run."""
+def sync_line_runs(land: Landing, warehouse: Warehouse, typed: DataFrame | None = None) -> VersionedTable:
+    """Apply the line runs in order, with order state and product cost as of each run; ``typed`` as for orders."""
     job = RunSync(land, warehouse, "order_line_records", "sale_order_line")
     if not job.runs:
         return job.table
@@ -98,7 +102,7 @@ def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
     costs = warehouse.stage_small(known_by_run(prices, "id", "standard_price").groupBy(F.col("id").alias("priced")).agg(
         F.collect_list(F.struct("since", "until", "standard_price")).alias("prices")), "product_costs")
 
-    lines = lines_checked(job.pending(land.records("order_line_records", dedupe=False)))
+    lines = job.pending(lines_checked(land.records("order_line_records", dedupe=False)) if typed is None else typed)
     run = F.col("run_id")
     kept = lines.join(cancelled, (F.col("order_id") == F.col("gone")) & (run >= F.col("since"))
                       & (F.col("until").isNull() | (run < F.col("until"))), "left_anti")
@@ -108,14 +112,14 @@ def sync_line_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
         "priced", "prices"), LINE_DATA)
 
 
-def sync_stock_runs(land: Landing, warehouse: Warehouse) -> VersionedTable:
-    """Apply the stock runs in order to ``inventory_stock``, replacing quantities."""
+def sync_stock_runs(land: Landing, warehouse: Warehouse, typed: DataFrame | None = None) -> VersionedTable:
+    """Apply the stock runs in order to ``inventory_stock``, replacing quantities; ``typed`` as for orders."""
     job = RunSync(land, warehouse, "quant_records", "inventory_stock")
     if not job.runs:
         return job.table
     internal = warehouse.stage_small(internal_location_ids(land.records("location_records", dedupe=False)).select(
         F.col("location_id").alias("inside")), "internal_locations")
-    quants = quants_checked(job.pending(land.records("quant_records", dedupe=False)))
+    quants = job.pending(quants_checked(land.records("quant_records", dedupe=False)) if typed is None else typed)
     return job.apply(quants.join(internal, F.col("location_id") == F.col("inside"), "left_semi"), STOCK_DATA)
 
 

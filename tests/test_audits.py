@@ -255,6 +255,16 @@ def test_reconciling_finds_all_four_issues(spark):
         (2, "outdated", ["quantity"]), (3, "withdrawn", []), (4, "rejected", []), (5, "missing", []), (6, "rejected", [])]
 
 
+def test_reconciling_parses_each_record_once(land, scratch, monkeypatch):
+    warehouse, parsed, read = Warehouse(land.spark, scratch), [], Landing.records
+    typed = audit.typed_records(land, warehouse)
+    monkeypatch.setattr(Landing, "records", lambda self, name, dedupe=True: parsed.append(name) or read(self, name, dedupe))
+    stored = incremental.sync_stock_runs(land, warehouse, typed["inventory_stock"]).read()
+    latest = audit.latest_from_source(land, typed, "inventory_stock")
+    assert 0 < stored.count() <= latest.count()
+    assert set(parsed) == {"location_records"}
+
+
 def test_retries_follow_the_order_runs(land, scratch):
     warehouse = Warehouse(land.spark, scratch)
     job, last = retries.retry_runs(land, warehouse)
