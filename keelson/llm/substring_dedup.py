@@ -44,7 +44,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import as_bytes, map_rows, shuffles_removed, staged, tables_of
+from keelson.llm.common import Steps, as_bytes, map_rows, shuffles_removed, staged, tables_of
 
 LENGTH = 50
 GRAM = 24
@@ -185,7 +185,7 @@ def by_part(block: int, parts: int, anchors: np.ndarray, told: np.ndarray) -> It
             yield block, TOLD, at, told[a:b].tobytes()
 
 
-def exchange(told: DataFrame, parts: int, form: np.dtype, wanted, name: str) -> DataFrame:
+def exchange(told: DataFrame, parts: int, form: np.dtype, wanted, steps: Steps, name: str) -> DataFrame:
     """For each block, those of its anchors that are wanted by what all blocks told.
 
     ``wanted(rows, starts)`` judges each anchor; its rows begin at its start. Rows of places pass unchanged.
@@ -215,7 +215,7 @@ def exchange(told: DataFrame, parts: int, form: np.dtype, wanted, name: str) ->
                 if len(kept):
                     yield block, TOLD, part, kept.tobytes()
 
-    return staged(map_rows(told.repartition(parts, "part").sortWithinPartitions("part"), meet, PART, out_rows=256), name)
+    return steps.staged(map_rows(told.repartition(parts, "part").sortWithinPartitions("part"), meet, PART, out_rows=256), name)
 
 
 def tell_held(block: int, parts: int, hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple]:
@@ -230,7 +230,7 @@ def _in_two_documents(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (_lengths(starts, len(rows)) > 1) | np.logical_or.reduceat(rows["twice"], starts)
 
 
-def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
+def shared_anchors(blocks: DataFrame, parts: int, steps: Steps) -> DataFrame:
     """For each block, its anchors that occur in two documents or more."""
     def tell(found: Iterator[tuple]) -> Iterator[tuple]:
         for block, _, _, data in found:
@@ -244,10 +244,10 @@ def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
                 docs.append(own[starts])
             yield from tell_held(block, parts, np.concatenate(hashes), np.concatenate(docs))
 
-    return exchange(map_rows(blocks, tell, PART, out_rows=256), parts, HELD, _in_two_documents, "anchors")
+    return exchange(map_rows(blocks, tell, PART, out_rows=256), parts, HELD, _in_two_documents, steps, "anchors")
 
 
-def asked_anchors(blocks: DataFrame, sorted_ends: DataFrame, parts: int) -> DataFrame:
+def asked_anchors(blocks: DataFrame, sorted_ends: DataFrame, parts: int, steps: Steps) -> DataFrame:
     """For each block, its anchors of strings that are open in a document after the first that holds the anchor."""
     def tell(block: Block) -> Iterator[tuple]:
         ends, inner = block.places
@@ -266,10 +266,10 @@ def asked_anchors(blocks: DataFrame, sorted_ends: DataFrame, parts: int) -> Data
         yield from by_part(block.key, parts, held, told)
 
     return exchange(by_block(blocks, sorted_ends, tell, PART), parts, OPEN, lambda rows, starts: np.maximum.reduceat(
-        rows["most"], starts) > np.minimum.reduceat(rows["least"], starts), "asked-anchors")
+        rows["most"], starts) > np.minimum.reduceat(rows["least"], starts), steps, "asked-anchors")
 
 
-def shared_strings(blocks: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
+def shared_strings(blocks: DataFrame, asked: DataFrame, parts: int, steps: Steps) -> DataFrame:
     """For each block, hashes of the strings asked for that occur in two documents or more."""
     def tell(block: Block) -> Iterator[tuple]:
         repeated, inner = block.places
@@ -277,7 +277,7 @@ def shared_strings(blocks: DataFrame, asked: DataFrame, parts: int) -> DataFrame
         yield block.key, PLACES, block.key % parts, block.packed(repeated, wanted)
         yield from tell_held(block.key, parts, string_hashes(block.text, wanted), block.owner[wanted])
 
-    return exchange(by_block(blocks, asked, tell, PART), parts, HELD, _in_two_documents, "shared-strings")
+    return exchange(by_block(blocks, asked, tell, PART), parts, HELD, _in_two_documents, steps, "shared-strings")
 
 
 class Known:
@@ -431,7 +431,7 @@ def second_strings(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
     return asked, [repeated, asked]
 
 
-def sort_strings(blocks: DataFrame, last: DataFrame, chosen, splitters: list[bytes]) -> DataFrame:
+def sort_strings(blocks: DataFrame, last: DataFrame, chosen, splitters: list[bytes], steps: Steps) -> DataFrame:
     """Merge the blocks' runs of ``chosen`` strings; for each block, the places in its run that smaller ids hold elsewhere."""
     tasks = len(splitters) + 1
     cutters = np.array([string + b"\1" for string in splitters], STRING)
@@ -465,8 +465,8 @@ def sort_strings(blocks: DataFrame, last: DataFrame, chosen, splitters: list[byt
                     yield block, TOLD, start, later["place"][a:b].astype(np.int32).tobytes()
 
     runs = by_block(blocks, last, send, "block long, task int, start int, data binary")
-    return staged(map_rows(runs.repartition(tasks, "task").sortWithinPartitions("task"), merge, PART,
-                           out_rows=256), "repeated-strings")
+    return steps.staged(map_rows(runs.repartition(tasks, "task").sortWithinPartitions("task"), merge, PART,
+                                 out_rows=256), "repeated-strings")
 
 
 def repeated_bytes(n: int, starts: np.ndarray) -> np.ndarray:
@@ -492,9 +492,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings = sorted({bytes(row["string"]) for row in sample.collect()})
     splitters = sorted({strings[i * len(strings) // parts] for i in range(1, parts)}) if strings else []
     with shuffles_removed(docs.sparkSession):
-        last = sort_strings(blocks, shared_anchors(blocks, parts), first_strings, splitters)
-        last = shared_strings(blocks, asked_anchors(blocks, last, parts), parts)
-        last = sort_strings(blocks, last, second_strings, splitters)
+        steps = Steps(docs.sparkSession)
+        last = sort_strings(blocks, shared_anchors(blocks, parts, steps), first_strings, splitters, steps)
+        last = shared_strings(blocks, asked_anchors(blocks, last, parts, steps), parts, steps)
+        last = sort_strings(blocks, last, second_strings, splitters, steps)
 
     def finish(block: Block) -> Iterator[tuple]:
         repeated, asked = block.places

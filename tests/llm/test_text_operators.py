@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import math
+import os
 import random
 import re
 import tracemalloc
@@ -27,6 +28,7 @@ from keelson.llm import (
     url_filters,
     warc,
 )
+from keelson.llm.common import Steps
 
 WORDS = ["ta", "ko", "mira", "selen", "övik", "dor", "ante", "lumo", "brask", "fi", "horn", "quil"]
 
@@ -111,6 +113,16 @@ def stitched(seed):
     return list(enumerate(texts))
 
 
+def test_a_staged_step_is_deleted_once_the_next_is_written(spark):
+    steps, paths = Steps(spark), []
+    rows = spark.range(3)
+    for name in ("first", "second"):
+        rows = steps.staged(rows, name)
+        paths.append(re.sub("^file:/*", "/", steps.path))
+    assert [os.path.exists(path) for path in paths] == [False, True]
+    assert rows.count() == 3
+
+
 @pytest.mark.parametrize(("rows", "partitions"), [(corpus(), 3), (corpus(), 1), (stitched(1), 4), (stitched(2), 1)])
 def test_repeated_passages_are_removed_exactly(spark, rows, partitions):
     texts = {i: (text or "").encode() for i, text in rows}
