@@ -6,8 +6,8 @@ are judged on the input, not on what is left.
 
 1. Lines with the same words are reduced to their first copy. Lines of fewer than five
    words have no runs, so this is all that can remove them.
-2. Similar lines share most of their runs, so they also share some of those with the
-   smallest hashes. Lines that share too few of these with all others drop out.
+2. Of all runs, a fixed part is chosen by hash, the same for all lines. A line drops out if more
+   of its chosen runs occur in no other line than a similar line could lack.
 3. The runs of the lines left are counted and ordered by rarity, and only a line's rarest
    ones are looked up (prefix filter). Line sizes (length filter) and the place of the
    shared run (positional filter) bound the overlap before any two lines are compared.
@@ -21,161 +21,83 @@ left as they are, and repeated rows are treated alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.common import as_bytes, map_batches, map_rows, remove_staged, staged, tables_of, word_hashes
+from keelson.llm.common import remove_staged, shuffles_removed, staged, tables_of
 from keelson.session import new_work_dir
 
 TOKEN_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Part of a line's tokens that must be shared among its smallest ones, beyond the one that is certain.
-SURE_SHARE = 0.1
-#: Text split into words at once, which bounds memory.
-SLICE_BYTES = 1 << 20
-#: Bits of a token that order the tokens of a line; the others hold the line's place in its slice.
-TOKEN_BITS = 42
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the five words from each place on, from the words' hashes."""
-    last = len(words) - TOKEN_WORDS + 1
-    if last < 1:
-        return np.zeros(0, np.uint64)
-    found = words[:last] * MIX
-    for k in range(1, TOKEN_WORDS):
-        found ^= found >> np.uint64(31)
-        found = found * MIX + words[k:last + k]
-    found ^= found >> np.uint64(33)
-    return found * MIX
-
-
-def _differing(size: Column | np.ndarray, ceil) -> Column | np.ndarray:
+#: Part of all tokens that is looked at to rule out most lines. Has to exceed the part that similar lines can lack.
+CHOSEN_SHARE = 0.3
+
+
+def _differing(size: Column) -> Column:
     """The most tokens of a line that a similar line can lack."""
-    return size - ceil(size * MIN_SIMILARITY - 1e-9)
-
-
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch of (id, text) in parts of bounded text, or of one document."""
-    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < batch.num_rows:
-        start = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, start + SLICE_BYTES, "right")))
-        yield batch.slice(at, stop - at)
-        at = stop
-
-
-def _describe(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """``(doc, line, mark, size, token)``: a row per line without a token, and rows of its smallest tokens."""
-    words, counts, docs, places = [], [], [], []
-    for row, text in enumerate(batch.column(1).to_pylist()):
-        for place, line in enumerate(text.split(b"\n")):
-            if found := line.split():
-                words += found
-                counts.append(len(found))
-                docs.append(row)
-                places.append(place)
-    if not words:
-        return
-    hashes, counts = word_hashes(words), np.array(counts)
-    starts = np.cumsum(counts) - counts
-    line = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(hashes)) - starts[line]
-    mixed = (hashes ^ (at.astype(np.uint64) * MIX)) * MIX
-    marks = np.add.reduceat((mixed ^ (mixed >> np.uint64(29))) * MIX, starts)
-    # Equal lines of a slice tell their tokens once.
-    once = np.zeros(len(counts), bool)
-    once[np.unique(marks, return_index=True)[1]] = True
-    runs = run_hashes(hashes)
-    line, at = line[:len(runs)], at[:len(runs)]
-    inside = (at <= counts[line] - TOKEN_WORDS) & once[line]
-    tokens = np.sort((line[inside].astype(np.uint64) << np.uint64(TOKEN_BITS)) | (runs[inside] >> np.uint64(64 - TOKEN_BITS)))
-    tokens = tokens[np.flatnonzero(np.diff(tokens, prepend=~tokens[:1]))]
-    line = (tokens >> np.uint64(TOKEN_BITS)).astype(np.int64)
-    sizes = np.bincount(line, minlength=len(counts))
-    kept = np.arange(len(tokens)) - (np.cumsum(sizes) - sizes)[line] < (
-        _differing(sizes, np.ceil) + np.ceil(sizes * SURE_SHARE))[line]
-    ids = batch.column(0)
-    yield (ids.take(pa.array(docs)), places, marks.view(np.int64), sizes.astype(np.int32), pa.nulls(len(counts), pa.int64()))
-    line, tokens = line[kept], tokens[kept] & np.uint64((1 << TOKEN_BITS) - 1)
-    none = len(line)
-    yield (pa.nulls(none, ids.type), pa.nulls(none, pa.int32()), marks.view(np.int64)[line], pa.nulls(none, pa.int32()),
-           tokens.view(np.int64))
+    return size - F.ceil(size * MIN_SIMILARITY - 1e-9)
 
 
-def describe_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of all documents that have an id, and their smallest tokens; see :func:`_describe`."""
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), as_bytes(text_col).alias("data"))
-    kind = texts.schema["doc"].dataType.simpleString()
+def _lines(text: str) -> Column:
+    """The lines of a text, with spaces for all other white space."""
+    return F.split(F.regexp_replace(text, r"[\t\x0B\f\r]", " "), "\n")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for part in _slices(batch):
-                yield from _describe(part)
 
-    return map_batches(texts, rows, f"doc {kind}, line int, mark long, size int, token long")
+def _words(line: str) -> Column:
+    """A 64-bit hash of every word of a line of :func:`_lines`."""
+    return F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word))
 
 
-def sharing_lines(tokens: DataFrame) -> DataFrame:
-    """``(mark, shared)``: how many of a line's smallest tokens a line with other words has too.
+def _token(words: str, at: Column) -> Column:
+    """A 64-bit hash of the five words from a place on."""
+    return F.xxhash64(*(F.get(words, at + k) for k in range(TOKEN_WORDS)))
+
+
+def describe_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc, line, mark, size, token)`` of all documents that have an id.
 
-    Tokens are dealt in ranges of (token, mark), so one that very many lines share spreads over
-    many tasks. A token at the edge of a task counts as shared.
+    Each line with words has one row with its place and size, and a row for each chosen token;
+    the first row may be both. Lines with the same words have the same mark. The size counts
+    runs that a line repeats each time, so it is never too small.
     """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        # The last row so far, and whether it is told already.
-        last, told = None, False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            token, mark = (column.to_numpy() for column in batch.columns)
-            if last is not None:
-                token, mark = np.append(last[0], token), np.append(last[1], mark)
-            new = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (mark[1:] != mark[:-1])))
-            token, mark = token[new], mark[new]
-            shared = np.zeros(len(token), bool)
-            same = token[1:] == token[:-1]
-            shared[1:] |= same
-            shared[:-1] |= same
-            if last is None:
-                shared[0] = True
-            done = bool(shared[-1]) or (len(token) == 1 and told)
-            if told:
-                shared[0] = False
-            yield (mark[shared],)
-            last, told = (token[-1], mark[-1]), done
-        if last is not None and not told:
-            yield (np.array([last[1]]),)
-
-    dealt = tokens.select("token", "mark").repartitionByRange("token", "mark").sortWithinPartitions("token", "mark")
-    return map_batches(dealt, rows, "mark long").groupBy("mark").agg(F.count(F.lit(1)).alias("shared"))
+    # An inner explode would first test each array for being empty, which makes the array twice.
+    lines = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc"), F.posexplode_outer(_lines(text_col)).alias("line", "text"))
+    words = lines.select("doc", "line", _words("text").alias("words"))
+    marked = words.select("doc", "line", "words", F.xxhash64("words").alias("mark"), (F.size("words") - (TOKEN_WORDS - 1)).alias("runs"))
+    each = marked.select("*", F.posexplode_outer("words").alias("at", "word"))
+    first = F.col("at") == 0
+    token = _token("words", F.col("at"))
+    chosen = (F.col("at") < F.col("runs")) & (token < F.lit(int((CHOSEN_SHARE - 0.5) * 2**64)))
+    return each.where(first | chosen).select(
+        F.when(first, F.col("doc")).alias("doc"), F.when(first, F.col("line")).alias("line"), "mark",
+        F.when(first, F.greatest("runs", F.lit(0))).alias("size"), F.when(chosen, token).alias("token"))
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``(mark, head, size)``: the place of the first of all lines with the same words."""
+    in_doc = lines.groupBy("mark", "doc").agg(F.min("line").alias("line"), F.max("size").alias("size"))
+    first = in_doc.groupBy("mark").agg(F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line"), F.max("size").alias("size"))
+    return first.select("mark", F.struct("doc", "line").alias("head"), "size")
+
+
+def unshared_tokens(tokens: DataFrame) -> DataFrame:
+    """``(mark, unshared)``: how many of a line's chosen tokens no line with other words has."""
+    return tokens.groupBy("token").agg(F.min("mark").alias("mark"), F.max("mark").alias("last")).where(
+        "mark = last").groupBy("mark").agg(F.count(F.lit(1)).alias("unshared"))
 
 
 def token_sets(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc, line, tokens)`` of the given lines ``(doc, line)``; tokens are distinct 64-bit hashes."""
     wanted = lines.groupBy("doc").agg(F.collect_list("line").alias("lines"))
-    texts = docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("data"))
-    kind = texts.schema["id"].dataType.simpleString()
-
-    def rows(found: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text, places in found:
-            split = text.split(b"\n")
-            for place in places:
-                # Rows that repeat an id may have shorter texts.
-                words = split[place].split() if place < len(split) else []
-                if len(words) >= TOKEN_WORDS:
-                    yield doc, place, np.unique(run_hashes(word_hashes(words))).view(np.int64)
-
-    return map_rows(texts.join(wanted, texts["id"] == wanted["doc"]).select("id", "data", "lines"), rows,
-                    f"doc {kind}, line int, tokens array<long>", out_rows=1024)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("data"))
+    each = texts.join(wanted, texts["id"] == wanted["doc"]).select("doc", "lines", F.posexplode_outer(_lines("data")).alias("line", "text"))
+    words = each.where(F.array_contains("lines", F.col("line"))).select("doc", "line", _words("text").alias("words"))
+    # Rows that repeat an id may have a shorter line in that place, without tokens.
+    runs = F.sequence(F.lit(0), F.size("words") - TOKEN_WORDS)
+    return words.select("doc", "line", F.when(F.size("words") >= TOKEN_WORDS, F.array_distinct(
+        F.transform(runs, lambda at: _token("words", at)))).alias("tokens"))
 
 
 def rare_tokens(sets: DataFrame) -> DataFrame:
@@ -189,7 +111,7 @@ def rare_tokens(sets: DataFrame) -> DataFrame:
     ranked = each.join(counts, each["token"] == counts["again"]).groupBy("doc", "line").agg(
         F.max("size").alias("size"), F.sort_array(F.collect_set(F.struct("count", "token"))).alias("repeated"))
     single = F.col("size") - F.size("repeated")
-    needed = _differing(F.col("size"), F.ceil).cast("int") + 1 - single
+    needed = _differing(F.col("size")).cast("int") + 1 - single
     return ranked.where(needed > 0).select(
         "doc", "line", "size", single.alias("single"), F.posexplode(F.slice("repeated", F.lit(1), needed)).alias("at", "x")).select(
         F.col("x.token").alias("token"), "doc", "line", F.col("at").alias("before"),
@@ -244,23 +166,21 @@ def similar_lines(sets: DataFrame) -> DataFrame:
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc, line)`` of every line that repeats or resembles an earlier line; lines count from 0."""
     spark = docs.sparkSession
-    path = new_work_dir(spark, "lines")
-    found = describe_lines(docs, id_col, text_col)
-    found.write.parquet(path)
-    found = spark.read.schema(found.schema).parquet(path)
-    lines = found.where("token IS NULL").select("doc", "line", "mark", "size")
-    heads = staged(lines.groupBy("mark").agg(F.min(F.struct("doc", "line")).alias("head"), F.max("size").alias("size")),
-                   "first-lines")
-    copies = staged(lines.join(heads.select("mark", "head"), "mark").where(
-        F.struct("doc", "line") != F.col("head")).select("doc", "line"), "repeated-lines")
-    # Of two similar lines, each has this many of the other's tokens among its smallest; one
-    # less allows for two tokens that agree in the bits compared.
-    sure = F.greatest(F.lit(1), F.ceil(F.ceil(F.col("size") * MIN_SIMILARITY - 1e-9) * SURE_SHARE) - 1)
-    sharing = sharing_lines(found.where("token IS NOT NULL"))
-    chosen = staged(heads.join(sharing, "mark").where(F.col("shared") >= sure).select("head.*"), "sharing-lines")
-    # The largest table of the job; from here on only lines that may match are read.
-    remove_staged(spark, path)
-    return copies.union(similar_lines(staged(token_sets(docs, chosen, id_col, text_col), "token-sets")))
+    with shuffles_removed(spark):
+        path = new_work_dir(spark, "lines")
+        found = describe_lines(docs, id_col, text_col)
+        found.write.parquet(path)
+        found = spark.read.schema(found.schema).parquet(path)
+        lines = found.where("size IS NOT NULL").select("doc", "line", "mark", "size")
+        heads = staged(first_lines(lines), "first-lines")
+        copies = staged(lines.join(heads.select("mark", "head"), "mark").where(
+            F.struct("doc", "line") != F.col("head")).select("doc", "line"), "repeated-lines")
+        unshared = unshared_tokens(found.where("token IS NOT NULL"))
+        chosen = staged(heads.where("size > 0").join(unshared, "mark", "left").where(
+            F.coalesce("unshared", F.lit(0)) <= _differing(F.col("size"))).select("head.*"), "sharing-lines")
+        # The largest table of the job; from here on only lines that may match are read.
+        remove_staged(spark, path)
+        return copies.union(similar_lines(staged(token_sets(docs, chosen, id_col, text_col), "token-sets")))
 
 
 def without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:

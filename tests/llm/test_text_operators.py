@@ -225,6 +225,25 @@ def test_similar_lines_among_many_with_a_frequent_run(spark):
     assert len(found) > 100
 
 
+def test_lines_that_differ_in_white_space_or_repeat_their_runs(spark):
+    again = "one two three four five six " * 6
+    rows = [(1, f"a b c\n{again}\n \n"), (2, "a\tb\x0b\fc\r\n\n" + again + "seven"), (3, " a b  c\nab c\n" + again.replace("six", "ten"))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc, r.line) for r in line_dedup.duplicate_lines(frame).collect()} == later_lines(rows) == {(2, 0), (2, 2), (3, 0)}
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similar_lines_are_found_without_python_on_executors(spark):
+    docs = spark.range(4).select(F.col("id").alias("doc_id"), F.lit("one two three four five six\nlast").alias("text"))
+    lines = docs.select(F.col("doc_id").alias("doc"), F.lit(0).alias("line"))
+    for frame in (line_dedup.describe_lines(docs, "doc_id", "text"), line_dedup.token_sets(docs, lines, "doc_id", "text"),
+                  line_dedup.duplicate_lines(docs)):
+        assert not re.search("Python|Pandas|Arrow", plan_of(frame))
+
+
 def test_lines_with_equal_short_hashes_stay(spark):
     words = spark.range(400_000).select(F.concat(F.lit("w"), "id").alias("word"))
     pairs = words.groupBy(F.hash("word")).agg(F.sort_array(F.collect_list("word")).alias("same")).where(F.size("same") > 1)
