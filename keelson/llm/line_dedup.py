@@ -21,7 +21,6 @@ left as they are, and repeated rows are treated alike.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,21 +182,13 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return copies.union(similar_lines(staged(token_sets(docs, chosen, id_col, text_col), "token-sets")))
 
 
-def without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
-    """Each text without the lines at the given places; null where no places are given."""
-    def left(text: str, gone: list[int]) -> str:
-        dropped = set(gone)
-        return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped)
-
-    return pd.Series([None if gone is None else left(text, gone) for text, gone in zip(texts, lines, strict=True)], dtype=object)
-
-
 def drop_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated and similar later lines taken out of the text; all rows and columns stay."""
     found = duplicate_lines(docs, id_col, text_col).groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    kept = F.pandas_udf(without_lines, "string")(F.when(found["lines"].isNotNull(), docs[text_col]), found["lines"])
+    kept = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda _, at: ~F.array_contains(found["lines"], at)), "\n")
     return docs.join(found, docs[id_col] == found["doc"], "left").select(*[
-        (F.coalesce(kept, docs[name]) if name == text_col else docs[name]).alias(name) for name in docs.columns])
+        (F.when(found["lines"].isNotNull(), kept).otherwise(docs[name]) if name == text_col else docs[name]).alias(name)
+        for name in docs.columns])
 
 
 def line_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -244,6 +244,11 @@ def test_similar_lines_are_found_without_python_on_executors(spark):
         assert not re.search("Python|Pandas|Arrow", plan_of(frame))
 
 
+def test_similar_lines_are_removed_without_python_on_executors(spark):
+    docs = spark.range(4).select(F.col("id").alias("doc_id"), F.lit("one two three four five six\nlast").alias("text"))
+    assert not re.search("Python|Pandas|Arrow", plan_of(line_dedup.drop_duplicate_lines(docs)))
+
+
 def test_lines_with_equal_short_hashes_stay(spark):
     words = spark.range(400_000).select(F.concat(F.lit("w"), "id").alias("word"))
     pairs = words.groupBy(F.hash("word")).agg(F.sort_array(F.collect_list("word")).alias("same")).where(F.size("same") > 1)
